@@ -162,3 +162,44 @@ def usage_dispositions(sink) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def replay_rejects(inputs, sink, cfg: RunConfig, max_rounds: int = 3, run_times=None) -> DataFrame:
+    """Re-enrich rejected non-duplicate usage against the current dimensions, in rounds.
+
+    Each round looks up subscriber, location and product again for every
+    still-rejected row, adds 1 to ``retry_count`` and stamps ``retry_ts``
+    with the round's time; rows that now pass leave as GOOD.  Rounds stop
+    when one promotes nothing, or after ``max_rounds``.  Each round's result
+    is checkpointed to the shared checkpoint folder, which cuts the lineage
+    and lets the reject table be rewritten.  Promoted rows are appended to
+    the good table.  Returns file, line, final status and retry count per
+    starting row.
+    """
+    import datetime as _dt
+
+    handoff = sink.read("usage_enriched").select("filename", "line_no", "trx_lacci")
+    rows = sink.read("usage_reject").join(handoff, ["filename", "line_no"], "left")
+    rows = rows.withColumns(
+        {"retry_count": F.col("retry_count").cast("int"), "status_data": F.lit("REJECT"), "file_name": F.col("filename")}
+    )
+    columns = rows.columns
+    for n in range(1, max_rounds + 1):
+        stamp_ts = (run_times[n - 1] if run_times else _dt.datetime.now(_dt.timezone.utc)).strftime("%Y-%m-%d %H:%M:%S")
+        pending = rows.filter(F.col("status_data") == "REJECT")
+        settled = rows.filter(F.col("status_data") != "REJECT")
+        redo = locate(pending, inputs.subscribers, inputs.location_mtd, inputs.location_mm, inputs.cells)
+        redo = usage_products(redo, inputs.products)
+        redo = gate_null_or_sentinel(redo.drop("status_data"))
+        redo = redo.withColumns(
+            {"retry_count": F.col("retry_count") + 1, "retry_ts": F.lit(stamp_ts), "_promoted": F.col("status_data") == "GOOD"}
+        )
+        rows = settled.withColumn("_promoted", F.lit(False)).unionByName(redo.select(*columns, "_promoted")).checkpoint()
+        promoted = rows.filter("_promoted").count()
+        rows = rows.drop("_promoted")
+        if promoted == 0:
+            break
+    good = rows.filter(F.col("status_data") == "GOOD")
+    sink.write("usage_good", good.select(*PUBLISHED), mode="append")
+    sink.write("usage_reject", rows.filter(F.col("status_data") == "REJECT").select(*PUBLISHED))
+    return rows.select(F.col("filename").alias("file_name"), "line_no", "status_data", "retry_count")
