@@ -46,7 +46,7 @@ from telcoflow.operators.quality import gate_first_present, gate_null_or_sentine
 from telcoflow.operators.union import union_all
 from telcoflow.plans import payment, recharge, reports, usage
 from telcoflow.plans.inputs import Inputs
-from telcoflow.session import work_folder
+from telcoflow.session import apply_scale_settings, work_folder
 from telcoflow.sources.delimited import read_delimited, write_delimited
 from telcoflow.sources.parquet import read_parquet_declared
 from telcoflow.sources.tables import CatalogSink, FolderSink, overwrite_partitions, refresh_table, snapshot_table
@@ -56,6 +56,7 @@ KEY = ["file_name", "line_no"]
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
+    apply_scale_settings(spark)
     return Inputs.from_folder(spark, folder)
 
 

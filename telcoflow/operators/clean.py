@@ -12,6 +12,20 @@ from telcoflow.functions.numbers import to_money
 from telcoflow.functions.text import SERVICE_PREFIXES, has_prefix
 
 
+def by_line(df: DataFrame) -> DataFrame:
+    """Hash-partition feed rows by their line identity ``(file_name, line_no)``.
+
+    Enrichment computed on a narrow projection is joined back on these keys;
+    a sort-merge join needs exactly this distribution, so on large feeds it
+    adds no shuffle, and it spreads record-level work over all tasks even
+    when a feed file cannot be split.  The partition count is the session's
+    ``spark.sql.shuffle.partitions``, given explicitly so that small inputs
+    are not merged back into a single task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "file_name", "line_no")
+
+
 def conform(df: DataFrame, layout: Sequence[str], sources: Mapping[str, Column | str] | None = None) -> DataFrame:
     """Select ``layout`` in order; each column is taken from ``sources`` (a column name or
     expression) when given there, else from the column of the same name."""
@@ -72,8 +86,10 @@ def require_fields(df: DataFrame, cols: Sequence[str], blank_ok: bool = True) ->
     """
     ok = F.lit(True)
     for c in cols:
-        v = F.trim(F.col(c))
-        ok = ok & (v.isNotNull() if blank_ok else (v.isNotNull() & (v != "")))
+        v = F.col(c)
+        # Trimming never turns a value into NULL, so the lenient test reads the
+        # column as is, which lets the NULL test reach the Parquet scan.
+        ok = ok & (v.isNotNull() if blank_ok else (v.isNotNull() & (F.trim(v) != "")))
     return ok
 
 

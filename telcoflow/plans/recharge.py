@@ -16,6 +16,7 @@ from telcoflow import layouts as L
 from telcoflow.config import RunConfig
 from telcoflow.functions.cellkeys import recharge_cell_key
 from telcoflow.functions.timefmt import parse_compact_time
+from telcoflow.operators.clean import by_line
 from telcoflow.operators.clean import conform, require_fields, stamp
 from telcoflow.operators.dedup import assign_record_ids, staged_duplicates
 from telcoflow.operators.location import attach_cell, attach_history, propagate_unknown_region, radio_route, resolve_location
@@ -85,13 +86,31 @@ def locate(df: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm: DataFrame,
     return resolve_location(out)
 
 
+# Columns that stage-1 lookups add to a top-up row.
+ENRICHMENT = ["rec_id", "subs_id", "cust_type_desc", "cust_subtype_desc", "lacci_id", "lacci_closing_flag", *L.GEO12]
+
+
+def enrichment(rows: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm: DataFrame, cells: DataFrame, unique: bool = False) -> DataFrame:
+    """Record ids and lookups on a narrow projection; one row per combination of matching dimension rows."""
+    narrow = rows.select(
+        "file_name",
+        "line_no",
+        "msisdn",
+        recharge_cell_key("a_number_location", "indicator_4g").alias("trx_lacci"),
+        "indicator_4g",
+    )
+    narrow = assign_record_ids(narrow)
+    return locate(narrow, subscribers, mtd, mm, cells, unique=unique).select("file_name", "line_no", *ENRICHMENT)
+
+
 def recharge_enrich(feed: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm: DataFrame, cells: DataFrame, cfg: RunConfig) -> dict[str, DataFrame]:
     """Stage 1: ``invalid`` rows and the ``enriched`` hand-off rows, join copies included."""
     valid = is_valid(feed)
     invalid = feed.filter(~valid)
-    rows = assign_record_ids(feed.filter(valid))
-    rows = locate(normalise(rows, cfg), subscribers, mtd, mm, cells)
-    return {"invalid": invalid, "enriched": conform(rows, HANDOFF)}
+    rows = feed.filter(valid)
+    extra = enrichment(rows, subscribers, mtd, mm, cells)
+    wide = normalise(by_line(rows), cfg).join(extra.hint("merge"), ["file_name", "line_no"], "inner")
+    return {"invalid": invalid, "enriched": conform(wide, HANDOFF)}
 
 
 def label(enriched: DataFrame) -> DataFrame:

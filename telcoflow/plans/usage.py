@@ -15,6 +15,7 @@ from telcoflow.config import RunConfig
 from telcoflow.functions.cellkeys import usage_cell_keys
 from telcoflow.functions.text import activity_id, prefix_before, split_network_code
 from telcoflow.functions.timefmt import parse_compact_time
+from telcoflow.operators.clean import by_line
 from telcoflow.operators.clean import (
     USAGE_RENAMES,
     conform,
@@ -97,15 +98,37 @@ def locate(df: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm: DataFrame,
     return resolve_location(out)
 
 
+# Columns that stage-1 lookups add to a usage row.
+ENRICHMENT = ["rec_id", "subs_id", "cust_type_desc", "cust_subtype_desc", "lacci_id", "lacci_closing_flag", *L.GEO12]
+
+
+def enrichment(rows: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm: DataFrame, cells: DataFrame) -> DataFrame:
+    """Record ids and lookups computed on a narrow projection of valid rows.
+
+    Only the line identity, the number, the cell key and the radio type take
+    part in the numbering window and the dimension joins, so the shuffles of
+    those steps move a few columns per event instead of the whole record.
+    """
+    _, key = usage_cell_keys("cell_id", "future_string3")
+    narrow = rows.select("file_name", "line_no", F.col("a_party").alias("msisdn"), key.alias("trx_lacci"), "future_string3")
+    narrow = assign_record_ids(narrow)
+    return locate(narrow, subscribers, mtd, mm, cells).select("file_name", "line_no", *ENRICHMENT)
+
+
 def usage_enrich(feed: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm: DataFrame, cells: DataFrame, cfg: RunConfig) -> dict[str, DataFrame]:
-    """Stage 1: ``invalid`` rows (a required field is NULL) and the ``enriched`` hand-off rows."""
+    """Stage 1: ``invalid`` rows (a required field is NULL) and the ``enriched`` hand-off rows.
+
+    The enrichment is computed narrow and joined back to the normalised
+    record once, on its unique ``(file_name, line_no)``.
+    """
     valid = is_valid(feed)
     invalid = feed.filter(~valid)
-    rows = assign_record_ids(feed.filter(valid))
-    rows = locate(normalise(rows, cfg), subscribers, mtd, mm, cells)
+    rows = feed.filter(valid)
+    extra = enrichment(rows, subscribers, mtd, mm, cells)
+    wide = normalise(by_line(rows), cfg).join(extra.hint("merge"), ["file_name", "line_no"], "inner")
     placeholders = {c: F.lit("") for c in [*L.PROD4, "productline_bonus_l4", "status_data"]}
-    rows = stamp(rows, {**placeholders, "status": F.lit("NODUP")})
-    return {"invalid": invalid, "enriched": conform(rows, HANDOFF, USAGE_RENAMES)}
+    wide = stamp(wide, {**placeholders, "status": F.lit("NODUP")})
+    return {"invalid": invalid, "enriched": conform(wide, HANDOFF, USAGE_RENAMES)}
 
 
 def classify(enriched: DataFrame, products: DataFrame, bonus: DataFrame) -> DataFrame:

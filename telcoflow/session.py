@@ -20,6 +20,8 @@ SCALE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    # Published layouts reach 131 columns; keep whole-stage code generation on for them.
+    "spark.sql.codegen.maxFields": "300",
 }
 
 
