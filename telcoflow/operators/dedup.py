@@ -65,6 +65,61 @@ USAGE_KEY = [
 ]
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on equal keys where NULL equals NULL; the right side's key columns are dropped."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def group_first(df: DataFrame, key: Sequence[str], order: Sequence[str], name: str = "_first", eligible: Column | None = None) -> DataFrame:
+    """Add struct ``name``: the least ``order`` tuple (NULLs first) of the row's key group.
+
+    The least value is found by an aggregate, which Spark combines inside
+    each task before the shuffle, and joined back; a group that holds a
+    large share of all rows therefore never has to sit in one task (the
+    join back is split by adaptive skew handling).  With ``eligible`` only
+    those rows take part.
+    """
+    value = F.struct(*[F.col(c).alias(c) for c in order])
+    agg_value = value if eligible is None else F.when(eligible, value)
+    firsts = df.groupBy(*key).agg(F.min(agg_value).alias(name))
+    return _null_safe_join(df, firsts, key)
+
+
+def rank_in_group(
+    df: DataFrame,
+    key: Sequence[str],
+    file_col: str = "filename",
+    id_col: str = "rec_id",
+    rank_col: str = "rangking",
+    first_cols: Sequence[str] = (),
+) -> DataFrame:
+    """1-based position of each row within its key group, ordered by ``(file_col, id_col)``.
+
+    Rows are cut into blocks of consecutive ids per file.  Per ``(key,
+    file, block)`` counts are aggregated map-side and turned into each
+    block's starting position by a window over those counts (one row per
+    block), so a group holding a third of all rows still needs only
+    bounded tasks; rows are then numbered inside their block.  The order
+    must be unique within a group.  ``first_cols`` are copied from the
+    group's first row as ``first_<name>``.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col(id_col) / _BLOCK_LINES))
+    lo = F.min(F.struct(F.col(id_col).alias("i"), *[F.col(c).alias(c) for c in first_cols])).alias("_lo")
+    counts = blocked.groupBy(*key, file_col, "_blk").agg(F.count(F.lit(1)).alias("_n"), lo)
+    w = Window.partitionBy(*key).orderBy(F.col(file_col).asc_nulls_first(), "_blk")
+    offsets = counts.withColumn("_start", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    if first_cols:
+        offsets = offsets.withColumns(
+            {f"first_{c}": F.first(F.col(f"_lo.{c}")).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) for c in first_cols}
+        )
+    offsets = offsets.drop("_n", "_lo")
+    joined = _null_safe_join(blocked, offsets, [*key, file_col, "_blk"], "inner")
+    inside = Window.partitionBy(*key, file_col, "_blk").orderBy(id_col)
+    return joined.withColumn(rank_col, (F.col("_start") + F.row_number().over(inside)).cast("bigint")).drop("_blk", "_start")
+
+
 def mark_duplicates(
     df: DataFrame,
     key: Sequence[str],
@@ -72,34 +127,31 @@ def mark_duplicates(
     rank_col: str = "rangking",
     first_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Rank rows within each business key (NULL members equal) by ``order``; rank 1 is ``NODUP``.
+    """Rank rows within each business key (NULL members equal) by ``order`` = (file, id); rank 1 is ``NODUP``.
 
     Adds ``rank_col`` (1 + the rows before it) and ``status``; ``first_cols``
     are copied from the key's first row as ``first_<name>``.
     """
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    out = df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-    if first_cols:
-        out = out.withColumns({f"first_{c}": F.first(c).over(w) for c in first_cols})
+    file_col, id_col = order
+    out = rank_in_group(df, key, file_col, id_col, rank_col, first_cols)
     return out.withColumn("status", F.when(F.col(rank_col) == 1, F.lit("NODUP")).otherwise(F.lit("DUP")))
 
 
-def least_copy(df: DataFrame, group: Sequence[str], layout: Sequence[str], eligible: Column | None = None) -> Column:
-    """True for rows equal to their group's least row, comparing ``layout`` columns in order, NULLs first.
+def least_copy(df: DataFrame, group: Sequence[str], layout: Sequence[str], eligible: Column | None = None) -> DataFrame:
+    """Add ``kept``: true for rows equal to their group's least row (``layout`` columns in order, NULLs first).
 
     Tied equal copies are all kept.  With ``eligible``, only those rows take
-    part; others get NULL.
+    part and the others get NULL.
     """
-    row = F.struct(*[F.col(c) for c in layout])
-    w = Window.partitionBy(*group)
-    least = F.min(row if eligible is None else F.when(eligible, row)).over(w)
-    kept = row.eqNullSafe(least)
-    return kept if eligible is None else F.when(eligible, kept)
+    out = group_first(df, group, layout, "_least", eligible)
+    row = F.struct(*[F.col(c).alias(c) for c in layout])
+    kept = row.eqNullSafe(F.col("_least"))
+    return out.withColumn("kept", kept if eligible is None else F.when(eligible, kept)).drop("_least")
 
 
 def collapse_fanout(df: DataFrame, layout: Sequence[str], group: Sequence[str] = ("filename", "rec_id")) -> DataFrame:
     """Add ``kept``: of the copies that dimension joins made of one record, keep the least."""
-    return df.withColumn("kept", least_copy(df, group, layout))
+    return least_copy(df, group, layout)
 
 
 def staged_duplicates(
@@ -114,22 +166,22 @@ def staged_duplicates(
     ``DUP1``: the upstream flag is not ``NODUP``.  ``DUP3``: among the rest,
     join copies that are not the least copy of their record.  ``DUP2``:
     among the remaining rows, rows not first by ``order`` within their
-    business key (ties all survive).  Each stage sees only what the earlier
-    ones kept.
+    business key (rows tied with the first all survive).  Each stage sees
+    only what the earlier ones kept.  Both decisions compare a row with its
+    group's least value, found by map-side-combined aggregates.
     """
     dup1 = F.coalesce(F.col("flag_status") != "NODUP", F.lit(True))
     out = df.withColumn("_dup1", dup1)
-    out = out.withColumn("_kept", least_copy(out, group, layout, eligible=~F.col("_dup1")))
-    survivor = F.coalesce(F.col("_kept"), F.lit(False))
-    out = out.withColumn("_survivor", survivor)
-    w = Window.partitionBy("_survivor", *key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    out = out.withColumn("_rank", F.rank().over(w))
+    out = least_copy(out, group, layout, eligible=~F.col("_dup1")).withColumnRenamed("kept", "_kept")
+    out = out.withColumn("_survivor", F.coalesce(F.col("_kept"), F.lit(False)))
+    out = group_first(out, key, order, "_first2", eligible=F.col("_survivor"))
+    later = ~F.struct(*[F.col(c).alias(c) for c in order]).eqNullSafe(F.col("_first2"))
     reason = (
         F.when(F.col("_dup1"), F.lit("DUP1"))
         .when(~F.col("_survivor"), F.lit("DUP3"))
-        .when(F.col("_rank") > 1, F.lit("DUP2"))
+        .when(later, F.lit("DUP2"))
     )
-    return out.withColumn("dup_reason", reason).drop("_dup1", "_kept", "_survivor", "_rank")
+    return out.withColumn("dup_reason", reason).drop("_dup1", "_kept", "_survivor", "_first2")
 
 
 def distinct_rows(df: DataFrame, ignore: Sequence[str] = ("file_name", "line_no"), order: Sequence[str] = ("file_name", "line_no")) -> DataFrame:

@@ -8,7 +8,7 @@ attaches product labels and splits good from rejected payments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telcoflow import layouts as L
@@ -17,6 +17,7 @@ from telcoflow.functions.cellkeys import payment_cell_keys
 from telcoflow.functions.tags import pack_location_tag
 from telcoflow.functions.timefmt import slice_payment_time
 from telcoflow.operators.clean import conform, resolve_offer, stamp
+from telcoflow.operators.dedup import group_first
 from telcoflow.operators.location import cell_cascade, payment_location, substitute_cell_key
 from telcoflow.operators.lookup import subscriber_types
 from telcoflow.operators.products import payment_products
@@ -63,10 +64,16 @@ def payment_enrich(feed: DataFrame, subscribers: DataFrame, cfg: RunConfig) -> D
 
 
 def mark_repeats(df: DataFrame) -> DataFrame:
-    """``repeat`` is true for rows equal to an earlier row in every column but file and line."""
+    """``repeat`` is true for rows equal to an earlier row in every column but file and line.
+
+    The first occurrence of each content is found by an aggregate combined
+    map-side, so a purchase repeated very many times is never gathered into
+    one task.
+    """
     content = [c for c in df.columns if c not in LINEAGE]
-    w = Window.partitionBy(*content).orderBy("filename", "line_no")
-    return df.withColumn("repeat", F.row_number().over(w) > 1)
+    out = group_first(df, content, ["filename", "line_no"], "_first")
+    first = F.struct(F.col("filename").alias("filename"), F.col("line_no").alias("line_no"))
+    return out.withColumn("repeat", ~first.eqNullSafe(F.col("_first"))).drop("_first")
 
 
 def resolve(df: DataFrame, mtd: DataFrame, mm: DataFrame, cells: DataFrame, products: DataFrame, mode: str = "fallback") -> DataFrame:

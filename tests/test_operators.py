@@ -215,3 +215,16 @@ def test_distinct_rows_counts_copies(spark):
     df = frame(spark, ["file_name", "line_no", "v"], [("b", 1, "x"), ("a", 9, "x"), ("a", 2, None), ("a", 3, None)])
     got = sorted((r.v or "", r.copies, r.first_file_name, r.first_line_no) for r in distinct_rows(df).collect())
     assert got == [("", 2, "a", 2), ("x", 2, "a", 9)]
+
+
+def test_rank_in_group_with_a_hot_group_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "_BLOCK_LINES", 3)
+    rows = [("hot", f, i, i) for f in ("f1", "f2") for i in range(1, 12)] + [("cold", "f1", 5, 5), (None, "f2", 2, 2), (None, "f1", 9, 9)]
+    df = frame(spark, ["k", "filename", "rec_id", "line_no"], rows)
+    got = {(r.k, r.filename, r.rec_id): (r.rangking, r.status, r.first_filename, r.first_line_no)
+           for r in mark_duplicates(df, ["k"], ["filename", "rec_id"], first_cols=["filename", "line_no"]).collect()}
+    assert got[("hot", "f1", 1)] == (1, "NODUP", "f1", 1)
+    assert got[("hot", "f1", 11)][0] == 11
+    assert got[("hot", "f2", 1)][0] == 12 and got[("hot", "f2", 11)] == (22, "DUP", "f1", 1)
+    assert got[("cold", "f1", 5)] == (1, "NODUP", "f1", 5)
+    assert got[(None, "f1", 9)][:2] == (1, "NODUP") and got[(None, "f2", 2)][:2] == (2, "DUP")
