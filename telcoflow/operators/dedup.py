@@ -102,19 +102,24 @@ def rank_in_group(
     block's starting position by a window over those counts (one row per
     block), so a group holding a third of all rows still needs only
     bounded tasks; rows are then numbered inside their block.  The order
-    must be unique within a group.  ``first_cols`` are copied from the
-    group's first row as ``first_<name>``.
+    must be unique within a group.  ``first_cols`` (the file column, or
+    columns that grow with the id inside a file, such as the line number)
+    are copied from the group's first row as ``first_<name>``.
     """
     blocked = df.withColumn("_blk", F.floor(F.col(id_col) / _BLOCK_LINES))
-    lo = F.min(F.struct(F.col(id_col).alias("i"), *[F.col(c).alias(c) for c in first_cols])).alias("_lo")
-    counts = blocked.groupBy(*key, file_col, "_blk").agg(F.count(F.lit(1)).alias("_n"), lo)
+    # Only fixed-width aggregates, so Spark keeps a hash aggregate; within a
+    # file the least id is also the least line, which identifies the first row.
+    counts = blocked.groupBy(*key, file_col, "_blk").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(f"_lo_{c}") for c in first_cols if c != file_col]
+    )
     w = Window.partitionBy(*key).orderBy(F.col(file_col).asc_nulls_first(), "_blk")
     offsets = counts.withColumn("_start", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     if first_cols:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         offsets = offsets.withColumns(
-            {f"first_{c}": F.first(F.col(f"_lo.{c}")).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) for c in first_cols}
+            {f"first_{c}": F.first(F.col(file_col if c == file_col else f"_lo_{c}")).over(whole) for c in first_cols}
         )
-    offsets = offsets.drop("_n", "_lo")
+    offsets = offsets.drop("_n", *[f"_lo_{c}" for c in first_cols if c != file_col])
     joined = _null_safe_join(blocked, offsets, [*key, file_col, "_blk"], "inner")
     inside = Window.partitionBy(*key, file_col, "_blk").orderBy(id_col)
     return joined.withColumn(rank_col, (F.col("_start") + F.row_number().over(inside)).cast("bigint")).drop("_blk", "_start")
@@ -160,6 +165,7 @@ def staged_duplicates(
     key: Sequence[str] = ("timestamp_r", "msisdn", "account", "deltabalance"),
     order: Sequence[str] = ("event_date", "filename", "rec_id"),
     group: Sequence[str] = ("filename", "rec_id"),
+    varying: Sequence[str] | None = None,
 ) -> DataFrame:
     """Recharge duplicates in three stages; adds ``dup_reason`` (NULL for survivors).
 
@@ -168,11 +174,15 @@ def staged_duplicates(
     among the remaining rows, rows not first by ``order`` within their
     business key (rows tied with the first all survive).  Each stage sees
     only what the earlier ones kept.  Both decisions compare a row with its
-    group's least value, found by map-side-combined aggregates.
+    group's least value, found by map-side-combined aggregates.  Copies of
+    one record differ only in the columns dimension joins fill; passing
+    those as ``varying`` (in layout order) compares just them, which orders
+    the copies the same way as the whole layout.
     """
     dup1 = F.coalesce(F.col("flag_status") != "NODUP", F.lit(True))
     out = df.withColumn("_dup1", dup1)
-    out = least_copy(out, group, layout, eligible=~F.col("_dup1")).withColumnRenamed("kept", "_kept")
+    compared = [c for c in layout if varying is None or c in varying]
+    out = least_copy(out, group, compared, eligible=~F.col("_dup1")).withColumnRenamed("kept", "_kept")
     out = out.withColumn("_survivor", F.coalesce(F.col("_kept"), F.lit(False)))
     out = group_first(out, key, order, "_first2", eligible=F.col("_survivor"))
     later = ~F.struct(*[F.col(c).alias(c) for c in order]).eqNullSafe(F.col("_first2"))

@@ -76,6 +76,17 @@ def mark_repeats(df: DataFrame) -> DataFrame:
     return out.withColumn("repeat", ~first.eqNullSafe(F.col("_first"))).drop("_first")
 
 
+def first_occurrences(df: DataFrame) -> DataFrame:
+    """One row per distinct content (all columns but file and line), at its least ``(filename, line_no)``.
+
+    A single map-side-combined aggregate: no window, and no join back.
+    """
+    content = [c for c in df.columns if c not in LINEAGE]
+    first = F.min(F.struct(F.col("filename").alias("filename"), F.col("line_no").alias("line_no"))).alias("_first")
+    kept = df.groupBy(*content).agg(first)
+    return kept.select(*[c if c not in LINEAGE else F.col(f"_first.{c}").alias(c) for c in df.columns])
+
+
 def resolve(df: DataFrame, mtd: DataFrame, mm: DataFrame, cells: DataFrame, products: DataFrame, mode: str = "fallback") -> DataFrame:
     """Cell key substitution and cascade, location tag, product labels and gate result."""
     out = substitute_cell_key(df, mtd, mm, mode=mode)
@@ -90,7 +101,7 @@ def resolve(df: DataFrame, mtd: DataFrame, mm: DataFrame, cells: DataFrame, prod
 
 def payment_finalise(enriched: DataFrame, mtd: DataFrame, mm: DataFrame, cells: DataFrame, products: DataFrame, cfg: RunConfig, sink, mode: str = "fallback") -> dict[str, int]:
     """Stage 2: good (52 columns) and reject (57 columns) tables; repeats are dropped."""
-    kept = mark_repeats(enriched).filter(~F.col("repeat")).drop("repeat")
+    kept = first_occurrences(enriched)
     labelled = resolve(kept, mtd, mm, cells, products, mode)
     labelled = stamp(
         labelled,

@@ -115,7 +115,7 @@ def recharge_enrich(feed: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm:
 
 def label(enriched: DataFrame) -> DataFrame:
     """Duplicate stages and gate result of hand-off rows; adds ``dup_reason`` and ``outcome``."""
-    df = staged_duplicates(enriched, HANDOFF)
+    df = staged_duplicates(enriched, HANDOFF, varying=ENRICHMENT)
     df = gate_sentinel(df.drop("status_data"))
     return df.withColumns(
         {
