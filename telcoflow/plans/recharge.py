@@ -137,6 +137,7 @@ def fee_rows(survivors: DataFrame, bonus: DataFrame, cfg: RunConfig) -> DataFram
 def recharge_finalise(enriched: DataFrame, bonus: DataFrame, cfg: RunConfig, sink) -> dict[str, int]:
     """Stage 2: duplicate, good, reject, summary and fee-mart tables; returns detail row counts."""
     labelled = label(enriched)
+    labelled = labelled.select(*dict.fromkeys([*HANDOFF, *PUBLISHED, "outcome"]))
     outputs = {f"recharge_{d.lower()}": (d, HANDOFF) for d in DUP_STAGES}
     outputs["recharge_good"] = ("GOOD", PUBLISHED)
     outputs["recharge_reject"] = ("REJECT", PUBLISHED)

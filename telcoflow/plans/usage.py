@@ -149,6 +149,9 @@ def classify(enriched: DataFrame, products: DataFrame, bonus: DataFrame) -> Data
 def usage_finalise(enriched: DataFrame, products: DataFrame, bonus: DataFrame, cfg: RunConfig, sink) -> dict[str, int]:
     """Stage 2: publish good, reject, duplicate and summary tables from the hand-off; returns row counts."""
     labelled = classify(enriched, products, bonus)
+    # Keep only what some published table needs while the tables are written.
+    needed = list(dict.fromkeys([*DUPLICATES, "outcome"]))
+    labelled = labelled.select(*needed)
     outputs = {
         "usage_good": ("GOOD", PUBLISHED),
         "usage_reject": ("REJECT", PUBLISHED),
