@@ -598,15 +598,21 @@ def write_delimited_job(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("payment_timestamp", "msisdn_1", "plan_id", "plan_price", "cell_id", "file_name", "line_no")
 
 
+def _run_database(spark: SparkSession, name: str) -> CatalogSink:
+    """A catalogue database of this run, stored in the session's work folder."""
+    location = work_folder(spark, name)
+    return CatalogSink(spark, f"{name}_{location.rsplit('-', 1)[-1]}", location)
+
+
 def snapshot_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    sink = CatalogSink(spark, "telcoflow_dims")
+    sink = _run_database(spark, "telcoflow_dims")
     t = snapshot_table(spark, f"{folder.rstrip('/')}/location_mtd.parquet", sink.path("location_mtd"))
     return t.select("trx_date", "subs_id", "lacci_id", "msisdn", "area_sales")
 
 
 def refresh_table_job(spark: SparkSession, folder: str) -> DataFrame:
     cells = _inputs(spark, folder).cells
-    table = "telcoflow_out.cells"
+    table = _run_database(spark, "telcoflow_out").path("cells")
     refresh_table(cells, table)
     refresh_table(cells, table)
     return spark.table(table).select("lacci_id", "eci", "cgi_post", "area_sales")

@@ -35,12 +35,17 @@ class FolderSink:
 
 
 class CatalogSink:
-    """Tables in a catalogue database, created when missing and replaced on each write."""
+    """Tables in a catalogue database, created when missing and replaced on each write.
 
-    def __init__(self, spark: SparkSession, database: str):
+    ``location`` places a new database's managed tables under a chosen
+    (shared) folder instead of the warehouse folder.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
     def path(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
