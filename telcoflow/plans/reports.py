@@ -14,7 +14,7 @@ from telcoflow.layouts import MONEY
 from telcoflow.operators.location import attach_cell, radio_route
 from telcoflow.operators.lookup import attach
 from telcoflow.operators.quality import failing_columns
-from telcoflow.operators.union import union_all
+from telcoflow.operators.union import union_all, union_distinct
 
 _DUPLICATE = ["DUP", "DUP1", "DUP2", "REPEAT"]
 
@@ -56,13 +56,22 @@ def usage_cell_lookup(inp) -> DataFrame:
 
 
 def branch_union(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Payments by the cell key that matches them (LACCI, else ECI, else REST), whole-row distinct."""
+    """Payments split by the cell key that matches them (LACCI, else ECI, else REST), then unioned distinct.
+
+    Membership in each key set comes from left joins to the distinct keys,
+    so no payment row is multiplied by repeated cells.
+    """
     lacci = cells.select(F.col("lacci_id").alias("k")).distinct().withColumn("hit", F.lit(True))
     eci = cells.filter(F.col("eci").isNotNull()).select(F.col("eci").alias("k")).distinct().withColumn("hit", F.lit(True))
     out = attach(rows, lacci, [F.col("cell_key")], ["k"], ["hit"], "_lacci")
     out = attach(out, eci, [F.col("cell_key")], ["k"], ["hit"], "_eci")
-    branch = F.when(F.col("_lacci").isNotNull(), F.lit("LACCI")).when(F.col("_eci").isNotNull(), F.lit("ECI")).otherwise(F.lit("REST"))
-    return out.withColumn("branch", branch).drop("_lacci", "_eci").distinct()
+    in_lacci, in_eci = F.col("_lacci").isNotNull(), F.col("_eci").isNotNull()
+    branches = [
+        out.filter(in_lacci).withColumn("branch", F.lit("LACCI")),
+        out.filter(~in_lacci & in_eci).withColumn("branch", F.lit("ECI")),
+        out.filter(~in_lacci & ~in_eci).withColumn("branch", F.lit("REST")),
+    ]
+    return union_distinct([b.drop("_lacci", "_eci") for b in branches])
 
 
 def reject_reasons(rejects: DataFrame) -> DataFrame:
