@@ -9,14 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings suited to large feeds on a cluster: adaptive execution re-plans
 # joins and partition counts from real shuffle sizes and splits skewed
-# partitions; broadcast only below a measured size.
+# partitions; broadcast only below a measured size.  The broadcast limits are
+# kept moderate because both measures are of compressed bytes, and a side
+# can grow several times as an in-memory hash table.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",

@@ -46,7 +46,7 @@ def test_skew_safe_lookup_equals_plain_lookup(spark, small_dir):
         shuffled = jobs.skew_safe_cell_lookup(spark, small_dir).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(64 * 1024 * 1024))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(32 * 1024 * 1024))
     assert_same_bag(shuffled, spread, "cell lookup")
     blank = [r for r in spread if r.trx_lacci in ("", "|")]
     assert blank and not any(r.cell_hit for r in blank)
