@@ -83,11 +83,6 @@ def attach(
     return left.join(right, kcols, "left").drop(*kcols)
 
 
-def first_hit(*structs: str) -> Column:
-    """The first non-NULL struct of a lookup cascade."""
-    return F.coalesce(*[F.col(s) for s in structs])
-
-
 def split_by_match(
     fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, payload: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
