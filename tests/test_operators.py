@@ -228,3 +228,13 @@ def test_rank_in_group_with_a_hot_group_over_many_blocks(spark, monkeypatch):
     assert got[("hot", "f2", 1)][0] == 12 and got[("hot", "f2", 11)] == (22, "DUP", "f1", 1)
     assert got[("cold", "f1", 5)] == (1, "NODUP", "f1", 5)
     assert got[(None, "f1", 9)][:2] == (1, "NODUP") and got[(None, "f2", 2)][:2] == (2, "DUP")
+
+
+def test_split_by_match_partitions_the_input(spark):
+    from telcoflow.operators.lookup import split_by_match
+
+    fact = frame(spark, ["file_name", "line_no", "k"], [("f", 1, "a"), ("f", 2, "b"), ("f", 3, None)])
+    cells = dim(spark, ["lacci_id", "lac"], [("a", "L1")])
+    hit, miss = split_by_match(fact, cells, "k", "lacci_id", ["lac"])
+    assert [(r.line_no, r.lac) for r in hit.collect()] == [(1, "L1")]
+    assert sorted(r.line_no for r in miss.collect()) == [2, 3]
