@@ -282,8 +282,11 @@ def anomaly_scores(enriched: DataFrame) -> DataFrame:
     of the same subscriber's other days (leave one out), from running sums
     over a per-subscriber window of daily rows.  A hot subscriber contributes
     at most one row per day, so no task holds raw events of one number.
+    Rows without a parsed date or with a NULL or blank number are not scored.
     """
-    per_cell = enriched.filter(F.col("trx_date").isNotNull()).groupBy("msisdn", "trx_date", "lacci_id").agg(
+    number = F.col("msisdn")
+    scored = enriched.filter(F.col("trx_date").isNotNull() & number.isNotNull() & (F.trim(number) != ""))
+    per_cell = scored.groupBy("msisdn", "trx_date", "lacci_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rev").alias("rev")
     )
     daily = per_cell.groupBy("msisdn", "trx_date").agg(
