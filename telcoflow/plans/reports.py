@@ -270,9 +270,12 @@ def revenue_forecast(daily: DataFrame, horizon: int = FORECAST_DAYS) -> DataFram
     )
 
 
-# Score above which a subscriber-day is flagged, and the least history needed.
+# Score above which a subscriber-day is flagged, the least history needed, and
+# the least spread assumed (absolute, and as a share of the mean).
 ANOMALY_Z = 3.0
 ANOMALY_MIN_DAYS = 4
+SPREAD_FLOOR = 1.0
+SPREAD_FLOOR_SHARE = 0.05
 
 
 def anomaly_scores(enriched: DataFrame) -> DataFrame:
@@ -302,8 +305,9 @@ def anomaly_scores(enriched: DataFrame) -> DataFrame:
         n_o = F.col("days") - 1
         mean_o = (s - F.col(m)) / n_o
         var_o = (ss - F.col(m) * F.col(m)) / n_o - mean_o * mean_o
-        sd = F.sqrt(F.greatest(var_o, F.lit(0.0)))
-        z = F.when((n_o >= 1) & (sd > 0), (F.col(m) - mean_o) / sd).otherwise(F.lit(0.0))
+        # A floor on the spread keeps a flat history from hiding (or exploding) a change.
+        sd = F.greatest(F.sqrt(F.greatest(var_o, F.lit(0.0))), F.lit(SPREAD_FLOOR), F.abs(mean_o) * SPREAD_FLOOR_SHARE)
+        z = F.when(n_o >= 1, (F.col(m) - mean_o) / sd).otherwise(F.lit(0.0))
         out = out.withColumn(f"z_{m}", z)
         zs.append(F.abs(F.col(f"z_{m}")))
     out = out.withColumn("score", F.greatest(*zs))
