@@ -22,7 +22,8 @@ def by_line(df: DataFrame) -> DataFrame:
     ``spark.sql.shuffle.partitions``, given explicitly so that small inputs
     are not merged back into a single task.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    n = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n, "file_name", "line_no")
 
 
