@@ -43,6 +43,13 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{_checkpoint_folder(spark).rstrip('/')}/corpus-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` as a Parquet table in the shared folder and read it: `durable` for tables with many rows."""
+    path = shared_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast of `df` only when its measured size is below `limit`; Spark decides otherwise."""
     width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 16 for c in df.columns), F.lit(0))
