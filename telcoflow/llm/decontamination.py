@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telcoflow.llm.common import broadcast_if_small, durable, lower_ascii, read_table
+from telcoflow.llm.common import broadcast_if_small, durable, let, lower_ascii, read_table
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASE_WORDS = 13
 #: Further words allowed within a passage that counts as near.
 SLOP = 3
@@ -20,6 +20,12 @@ def words_of(text: Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
+def _word_count(text: Column) -> Column:
+    """Number of `words_of`, without lower-casing: the parts between separators, less empty ones at the ends."""
+    parts = F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS)
+    return let(parts, lambda p: F.size(p) - (p[0] == "").cast("long") - ((F.size(p) > 1) & (F.element_at(p, -1) == "")).cast("long"))
+
+
 def phrases(items: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
     """`phrase_id, words, item_ids`: distinct runs of `phrase_words` words; a shorter item is one phrase."""
     words = F.col("words")
@@ -101,7 +107,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHR
     covered = F.greatest(F.col("end") - F.greatest("start", "reached"), F.lit(0))
     hits = spans.groupBy("doc_id").agg(F.sum(covered).alias("n_hit"))
 
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", _word_count(F.col("text")).alias("n_words"))
     joined = counted.join(hits.join(items, "doc_id", "full"), "doc_id", "left")
     none = F.array().cast("array<string>")
     return joined.select(
