@@ -7,7 +7,6 @@ strings have equal anchors at equal places, so repeats can only lie round anchor
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,7 +68,11 @@ def anchors(data: np.ndarray, least: int = LEAST_BYTES) -> tuple[np.ndarray, np.
 
 
 def _anchor_rows(docs: DataFrame, least: int) -> DataFrame:
-    """`anchor, context, doc_id, place, after` for all anchors; `after` bytes follow the place, up to `least`."""
+    """`anchor, context, doc_id, place, after` for all anchors; `after` bytes follow the place, up to `least`.
+
+    Where a document repeats itself, later anchors with an equal context are known to be repeats. They become ranges,
+    marked by a negative `after`, under keys of their own, so a text of one word over and over loads no single task.
+    """
     schema = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32()), ("after", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +81,18 @@ def _anchor_rows(docs: DataFrame, least: int) -> DataFrame:
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 places, grams, contexts = anchors(data, least)
                 if len(places):
-                    columns = (grams.view(np.int64), contexts.view(np.int64), np.full(len(places), doc_id.as_py()), places, np.minimum(len(data) - places, least))
+                    after = np.minimum(len(data) - places, least)
+                    _, first = np.unique(contexts, return_index=True)
+                    if len(first) < len(places):
+                        later = np.ones(len(places), bool)
+                        later[first] = False
+                        low, high = np.maximum(places[later] - (least - GRAM), 0), (places + after)[later]
+                        gap = np.flatnonzero(low[1:] > high[:-1])
+                        low, high = low[np.r_[0, gap + 1]], high[np.r_[gap, len(high) - 1]]
+                        places, after = np.r_[places[first], low + least - GRAM], np.r_[after[first], low + least - GRAM - high]
+                        own = (low.astype(np.uint64) + contexts[0]) * np.uint64(BASE)
+                        grams, contexts = np.r_[grams[first], own], np.r_[contexts[first], own]
+                    columns = (grams.view(np.int64), contexts.view(np.int64), np.full(len(places), doc_id.as_py()), places, after)
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) if c.dtype == np.int64 and f.type == pa.int64() else pa.array(c.astype(np.int32)) for c, f in zip(columns, schema)], schema=schema)
 
     return docs.mapInArrow(run, "anchor long, context long, doc_id long, place int, after int")
@@ -93,6 +107,12 @@ def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["anchor", "doc_id", "place", "after", "settled"]
     last, held, linked = None, None, False
     for batch in batches:
+        known = batch.column(4).to_numpy() < 0
+        if known.any():
+            ranges = batch.filter(pa.array(known))
+            after = pa.array(-ranges.column(4).to_numpy())
+            yield pa.RecordBatch.from_arrays([ranges.column(0), ranges.column(2), ranges.column(3), after, pa.array(np.ones(ranges.num_rows, bool))], names)
+            batch = batch.filter(pa.array(~known))
         if not batch.num_rows:
             continue
         anchor, context = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -283,7 +303,7 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST_BYTES, sorted_contexts:
 
     open_ = found.where("not settled")
     places = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
-    contexts = _contexts(docs.join(broadcast_if_small(places), "doc_id").select("doc_id", "text", "places"), least)
+    contexts = _contexts(docs.join(places, "doc_id").select("doc_id", "text", "places"), least)
     crowded = stored(open_.groupBy("anchor").count().where(F.col("count") > sorted_contexts).select("anchor"))
     usual = contexts.join(broadcast_if_small(crowded), "anchor", "left_anti")
     usual = usual.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "place")
