@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,59 @@ from telcoflow.llm.common import durable, read_table
 
 CAPACITY = 4096
 END_ID = 1
-#: Words whose ids a task remembers, and texts it encodes before it hands rows on, in characters.
-KEPT_WORDS, SLICE_CHARS = 300_000, 2_000_000
+#: Words whose ids a task remembers, words it encodes at once, and texts it holds before it hands rows on, in bytes.
+KEPT_WORDS, NEW_WORDS, SLICE_BYTES = 600_000, 20_000, 2_000_000
 #: Items that one task packs, and free places below which a sequence counts as full.
 TASK_ITEMS, NEARLY_FULL = 50_000, 8
 
 
+class WordIds:
+    """Token ids of words, as bytes, with the most recent words remembered.
+
+    New words made of letters are encoded together: each gives one token that ends a word, which marks where its ids
+    stop. A punctuation mark after the letters has ids of its own. All other words are encoded one by one.
+    """
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        for at in range(0, len(words), NEW_WORDS):
+            part = words[at : at + NEW_WORDS]
+            ids = self._encode(b" ".join(part).decode())
+            stops = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(stops) == len(part):  # else lower-casing has split a word
+                data = ids.tobytes()
+                self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *stops[:-1].tolist()], stops.tolist()))
+
+    def learn(self, words: set[bytes]) -> None:
+        if len(self.known) > KEPT_WORDS:
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
+        known, shared = self.known, []
+        for word in words - known.keys():
+            tail = word[-1:] if word[-1] in b".,;:!?" else b""
+            stem = word[: len(word) - len(tail)].lower()
+            if stem.decode().isalpha():
+                shared.append((word, stem, tail))
+        self._learn_letters(list({stem for _, stem, _ in shared} - known.keys()))
+        known.update((mark, self._encode(mark.decode()).tobytes()) for mark in {tail for _, _, tail in shared} - known.keys())
+        known.update((word, known[stem] + known[tail]) for word, stem, tail in shared if stem in known)
+        known.update((word, self._encode(word.decode()).tobytes()) for word in words - known.keys())
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One tokenizer and its remembered words for all tasks of a Python worker."""
+    return WordIds(tokenizer_file)
+
+
 def tokenise(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """`doc_id, piece, start, length, ids`: the token ids of each document, cut every `capacity` tokens.
 
@@ -29,16 +77,12 @@ def tokenise(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[bytes, bytes] = {}
+        ids_of = word_ids(tokenizer_file)
         end, step = np.array([END_ID], "<u4").tobytes(), 4 * capacity
 
         def rows(part: list[tuple[int, list[bytes]]]) -> pa.RecordBatch:
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            new = list({w for _, words in part for w in words if w not in known})
-            codes = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, codes))
+            ids_of.learn(set().union(*(words for _, words in part)))
+            known = ids_of.known
             cut = []
             for doc_id, words in part:
                 ids = b"".join([known[w] for w in words]) + end
@@ -53,7 +97,7 @@ def tokenise(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) ->
                 data = (text.as_py() or "").encode()
                 part.append((doc_id.as_py(), data.split()))
                 size += len(data)
-                if size > SLICE_CHARS:
+                if size > SLICE_BYTES:
                     yield rows(part)
                     part, size = [], 0
             if part:
