@@ -15,10 +15,12 @@ from telcoflow.llm.common import read_table, stored
 
 SHINGLE_WORDS = 5
 #: A seed is picked from every run of this many shingles.
-RUN = 12
+RUN = 6
 MIN_WORDS, MIN_SIMILARITY = 50, 0.8
+#: Words beyond a chain's ends into which a passage may extend.
+REACH = 60
 #: Words of a match that one unmatched word between two matches costs.
-GAP_COST = 0.2
+GAP_COST = 0.1
 
 Match = tuple[int, int, int]
 
@@ -183,7 +185,7 @@ def align(words: list[bytes], source: list[bytes], chain: list[Match]) -> tuple[
 
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chain the matches of each pair of documents; rows come in order of the pair and place."""
-    least = MIN_WORDS - 2 * (RUN + SHINGLE_WORDS)
+    least = 3 * SHINGLE_WORDS
     item = pa.list_(pa.list_(pa.int64()))
     schema = pa.schema([("doc_id", pa.int64()), ("source_id", pa.int64()), ("chain", item)])
     rest = None
@@ -220,9 +222,9 @@ def _cut_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         chains_, firsts, parts = [], [], []
         for chain, text in zip(batch.column(2).to_pylist(), batch.column(3)):
-            words, reach = words_of(text.as_py()), RUN + SHINGLE_WORDS
-            first = max(chain[0][1] - reach, 0)
-            parts.append(b" ".join(words[first : chain[-1][1] + chain[-1][2] + reach]))
+            words = words_of(text.as_py())
+            first = max(chain[0][1] - REACH, 0)
+            parts.append(b" ".join(words[first : chain[-1][1] + chain[-1][2] + REACH]))
             firsts.append(first)
             chains_.append([[p, s - first, n] for p, s, n in chain])
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(chains_, batch.column(2).type), pa.array(firsts, pa.int64()), pa.array(parts, pa.binary())], names)
@@ -244,7 +246,7 @@ def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_passages(docs: DataFrame) -> DataFrame:
     """`doc_id, source_id, start, end, source_start, source_end, similarity`: passages taken up from earlier documents.
 
-    Places count words. Documents are compared through seeds: sampled shingles of five words, of which any run of 16
+    Places count words. Documents are compared through seeds: sampled shingles of five words, of which any run of ten
     equal words holds one. Each seed is matched with the first document that has it, so a passage in many documents gives one
     match for each of them and not one for every two. The matches of two documents are chained in order, and
     chains are aligned word by word. Passages have 50 words or more and a similarity of 0.8 or more.
