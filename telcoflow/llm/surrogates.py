@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcoflow.llm.common import durable, read_table
+from telcoflow.llm.common import broadcast_if_small, durable, read_table
 
 _FREE = r"(?<![\p{L}\p{N}_])"
 TITLES = {"f": "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|г-жа", "m": "Mr|Herr|Señor|Monsieur|г-н"}
@@ -115,8 +115,8 @@ def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with personal data in `text` replaced, and `n_replaced`, the number of replacements.
 
-    The same entity gets the same surrogate in all documents, for one `key`. NULL texts stay NULL. Only
-    documents with personal data are shuffled.
+    The same entity gets the same surrogate in all documents, for one `key`. NULL texts stay NULL. Texts are
+    searched once; they are shuffled only if the surrogates are too many to send round.
     """
     text, found = F.coalesce("text", F.lit("")), F.col("text").rlike(ANY)
     mentions = docs.where(found).select("doc_id", F.posexplode(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(0))).alias("place", "mention"))
@@ -124,10 +124,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     named = mentions.join(surrogate_table(mentions, key), "mention")
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("place", "surrogate"))), lambda s: s["surrogate"])
     by_doc = named.groupBy(F.col("doc_id").alias("found_id")).agg(ordered.alias("found_surrogates"))
-    pieces = F.zip_with(F.split(text, ANY, -1), "found_surrogates", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    changed = docs.where(found).join(by_doc, F.col("doc_id") == F.col("found_id"))
-    changed = changed.withColumns({"text": F.array_join(pieces, ""), "n_replaced": F.size("found_surrogates")}).drop("found_id", "found_surrogates")
-    return docs.where(~F.coalesce(found, F.lit(False))).withColumn("n_replaced", F.lit(0)).union(changed)
+    joined = docs.join(broadcast_if_small(durable(by_doc)), F.col("doc_id") == F.col("found_id"), "left")
+    pieces = F.zip_with(F.split("text", ANY, -1), "found_surrogates", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    changed = F.when(F.col("found_id").isNotNull(), F.array_join(pieces, "")).otherwise(F.col("text"))
+    n_replaced = F.coalesce(F.size("found_surrogates"), F.lit(0))
+    return joined.withColumns({"text": changed, "n_replaced": F.greatest(n_replaced, F.lit(0))}).drop("found_id", "found_surrogates")
 
 
 def private_documents(spark: SparkSession, folder: str, key: str = "telcoflow") -> DataFrame:
