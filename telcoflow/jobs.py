@@ -40,7 +40,7 @@ from telcoflow.operators.products import (
 )
 from telcoflow.operators.quality import gate_sentinel
 from telcoflow.operators.union import union_all
-from telcoflow.plans import payment, recharge, reports, usage
+from telcoflow.plans import monthly, payment, recharge, reports, usage
 from telcoflow.plans.inputs import Inputs
 from telcoflow.session import apply_scale_settings, work_folder
 from telcoflow.sources.delimited import read_delimited, write_delimited
@@ -166,6 +166,32 @@ def transfer_fee_mart(spark: SparkSession, folder: str) -> DataFrame:
     return sink.read("fee_mart_good").unionByName(sink.read("fee_mart_reject")).select(*cols)
 
 
+def fee_mart_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-date transfer-fee revenue per sales region and product label, for finance."""
+    return monthly.fee_totals(transfer_fee_mart(spark, folder))
+
+
+def apply_subscriber_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The subscriber table after its daily updates, written as a new table, and what changed for each number."""
+    inp = _inputs(spark, folder)
+    current = monthly.current_subscribers(inp.subscribers, spark.read.parquet(f"{folder}/subscriber_updates.parquet"))
+    sink = _sink(spark, "subscribers")
+    sink.write("subscribers_with_change", current)
+    sink.write("subscribers", sink.read("subscribers_with_change").drop("change"))
+    columns = ["msisdn", "trx_date", "subs_id", "status", "cust_type_desc", "cust_subtype_desc", "change"]
+    return sink.read("subscribers_with_change").select(*columns)
+
+
+def cell_busy_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cell's busiest hour per day by data volume, from first copies of valid usage events."""
+    inp, h = _usage_handoff(spark, folder)
+    marked = _lineage(mark_duplicates(usage_dedup_key(h.drop("status")), USAGE_KEY, ["filename", "rec_id"]))
+    first = marked.filter((F.col("status") == "NODUP") & F.col("trx_date").isNotNull()).select(*KEY, "trx_date", "trx_hour")
+    cells = reports.usage_cell_lookup(inp).filter("cell_hit").select(*KEY, F.col("cell_lacci_id").alias("lacci_id"))
+    volume = inp.usage.select(*KEY, "total_volume")
+    return monthly.busy_hours(first.join(cells, KEY).join(volume, KEY))
+
+
 def publish_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every detail table one recharge stage-2 run publishes."""
     sink = recharge_run(spark, folder)
@@ -446,6 +472,12 @@ def payment_cell_key_substitution(spark: SparkSession, folder: str) -> DataFrame
     return substitute_cell_key(p, inp.location_mtd, inp.location_mm).select(*KEY, "cell_key", "key_source")
 
 
+def payment_cell_key_override(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment cell keys replaced by the subscriber's usual cell even where the event has its own."""
+    inp, p = _payment_stage1(spark, folder)
+    return substitute_cell_key(p, inp.location_mtd, inp.location_mm, mode="override").select(*KEY, "cell_key", "key_source")
+
+
 def _payment_cascade(spark: SparkSession, folder: str) -> DataFrame:
     inp, p = _payment_stage1(spark, folder)
     out = substitute_cell_key(p, inp.location_mtd, inp.location_mm)

@@ -178,14 +178,18 @@ def substitute_cell_key(df: DataFrame, mtd: DataFrame, mm: DataFrame, key: str =
     least ``lacci_id``; MM: latest ``mm_date``, then least ``lacci_id``) and
     both ids stay available as ``_mtd_key`` and ``_mm_key`` for the closing
     flag.  ``fallback`` keeps a present event key, else takes MTD, then MM;
-    ``override`` lets MM beat MTD beat the event whenever the event key is
-    not blank.  Adds ``cell_key`` and ``key_source``.
+    ``override`` lets MTD replace any event key but a bare ``|``, and MM any
+    key then held but a bare ``|``.  Adds ``cell_key`` and ``key_source``.
     """
     def by_subscriber(h: DataFrame, date_col: str) -> DataFrame:
         return latest_per_key(h.select("subs_id", date_col, "lacci_id"), ["subs_id"], newest=[date_col], then=["lacci_id"])
 
-    out = attach(df, by_subscriber(mtd, "trx_date"), [F.col("subs_id")], ["subs_id"], [F.col("lacci_id").alias("k")], "_mtdk")
-    out = attach(out, by_subscriber(mm, "mm_date"), [F.col("subs_id")], ["subs_id"], [F.col("lacci_id").alias("k")], "_mmk")
+    # Payments without a subscriber have no history; they are spread instead of meeting on one key.
+    nobody = F.col("subs_id").isNull() | (F.col("subs_id") == "-99")
+    salt = [c for c in ("file_name", "filename", "line_no", "msisdn") if c in df.columns]
+    history = [F.col("lacci_id").alias("k")]
+    out = attach(df, by_subscriber(mtd, "trx_date"), [F.col("subs_id")], ["subs_id"], history, "_mtdk", nobody, salt)
+    out = attach(out, by_subscriber(mm, "mm_date"), [F.col("subs_id")], ["subs_id"], history, "_mmk", nobody, salt)
     out = out.withColumns({"_mtd_key": F.col("_mtdk.k"), "_mm_key": F.col("_mmk.k")}).drop("_mtdk", "_mmk")
     event = F.col(key)
     missing = event.isNull() | event.isin("", "|")
@@ -197,11 +201,13 @@ def substitute_cell_key(df: DataFrame, mtd: DataFrame, mm: DataFrame, key: str =
             .otherwise(F.struct(event.alias("k"), F.lit("NONE").alias("s")))
         )
     elif mode == "override":
-        blank = event.isNull() | (event == "")
+        stays = F.coalesce(event == "|", F.lit(False))
+        first = F.when(~stays, F.col("_mtd_key"))
+        final = F.coalesce(first, event) == "|"
         chosen = (
-            F.when(blank, F.struct(event.alias("k"), F.lit("NONE").alias("s")))
-            .when(F.col("_mm_key").isNotNull(), F.struct(F.col("_mm_key").alias("k"), F.lit("MM").alias("s")))
-            .when(F.col("_mtd_key").isNotNull(), F.struct(F.col("_mtd_key").alias("k"), F.lit("MTD").alias("s")))
+            F.when(F.col("_mm_key").isNotNull() & ~F.coalesce(final, F.lit(False)), F.struct(F.col("_mm_key").alias("k"), F.lit("MM").alias("s")))
+            .when(first.isNotNull(), F.struct(first.alias("k"), F.lit("MTD").alias("s")))
+            .when(missing, F.struct(event.alias("k"), F.lit("NONE").alias("s")))
             .otherwise(F.struct(event.alias("k"), F.lit("EVENT").alias("s")))
         )
     else:

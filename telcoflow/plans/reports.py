@@ -139,31 +139,14 @@ def usual_cell(inp, month: str) -> DataFrame:
     return ranked.filter("_rn = 1").select("msisdn", "lacci_id", "trx", "dur", F.col("cells_seen").cast("bigint"))
 
 
-# Relative error of the distinct-count sketch, and the estimate below which groups are counted exactly.
-SKETCH_RSD = 0.01
-EXACT_BELOW = 400
+# Base-2 logarithm of the entries a distinct-count sketch keeps: exact below that, then about 1% relative error.
+SKETCH_ENTRIES_LOG2 = 14
 
 
 def subscribers_per_cell_day(good: DataFrame) -> DataFrame:
-    """Distinct subscribers per cell and day: a HyperLogLog++ estimate, exact for small groups.
-
-    The sketch is merged map-side, so the full network costs one small
-    aggregate.  Groups whose estimate is under ``EXACT_BELOW`` are then
-    counted exactly from their (subscriber) pairs, which are few by
-    definition.
-    """
-    g = ["trx_date", "lacci_id"]
-    est = good.groupBy(*g).agg(F.approx_count_distinct("msisdn", SKETCH_RSD).cast("double").alias("est"))
-    small = est.filter(F.col("est") < EXACT_BELOW).select(*g)
-    exact = (
-        good.join(small, [good[c].eqNullSafe(small[c]) for c in g], "left_semi")
-        .groupBy(*g)
-        .agg(F.count_distinct("msisdn").cast("double").alias("exact"))
-    )
-    out = est.join(exact, [est[c].eqNullSafe(exact[c]) for c in g], "left").select(
-        *[est[c] for c in g], F.coalesce(F.col("exact"), F.col("est")).alias("subscribers_est")
-    )
-    return out
+    """Distinct subscribers per cell and day, estimated by theta sketches that are merged before the shuffle."""
+    sketch = F.theta_sketch_agg("msisdn", SKETCH_ENTRIES_LOG2)
+    return good.groupBy("trx_date", "lacci_id").agg(F.theta_sketch_estimate(sketch).cast("double").alias("subscribers_est"))
 
 
 def recharge_quantiles(good: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -236,8 +219,8 @@ FORECAST_DAYS = 7
 def revenue_forecast(daily: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
     """Next days' good revenue per sales region: linear trend times a day-of-week factor.
 
-    The daily history of each region (all feeds together) is fitted with a
-    least-squares line over the day number; each weekday's factor is its mean
+    The history is the latest month, from its first to its last day with revenue anywhere; days on which a region earned
+    nothing count as 0. Each region (all feeds together) is fitted with a least-squares line over the day number; each weekday's factor is its mean
     revenue over the region's overall mean.  All fitting is done by Spark
     aggregates, per region, so it scales with the number of regions.
     """
@@ -246,6 +229,13 @@ def revenue_forecast(daily: DataFrame, horizon: int = FORECAST_DAYS) -> DataFram
         .groupBy("region_sales", "trx_date")
         .agg(F.sum("revenue").cast("double").alias("revenue"))
     )
+    last = hist.agg(F.max("trx_date").alias("last"))
+    month = hist.join(F.broadcast(last), F.trunc("trx_date", "month") == F.trunc("last", "month")).drop("last")
+    span = month.agg(F.sequence(F.min("trx_date"), F.max("trx_date")).alias("days"))
+    regions = month.select("region_sales").distinct()
+    every_day = regions.join(F.broadcast(span)).select("region_sales", F.explode("days").alias("trx_date"))
+    zero = every_day.withColumn("revenue", F.lit(0.0))
+    hist = month.unionByName(zero).groupBy("region_sales", "trx_date").agg(F.sum("revenue").alias("revenue"))
     hist = hist.withColumns({"t": F.unix_date("trx_date").cast("double"), "dow": F.dayofweek("trx_date")})
     fit = hist.groupBy("region_sales").agg(
         F.regr_slope("revenue", "t").alias("slope"),

@@ -198,8 +198,9 @@ def replay_rejects(inputs, sink, cfg: RunConfig, max_rounds: int = 3, run_times=
     with the round's time; rows that now pass leave as GOOD.  Rounds stop
     when one promotes nothing, or after ``max_rounds``.  Each round's result
     is checkpointed to the shared checkpoint folder, which cuts the lineage
-    and lets the reject table be rewritten.  Promoted rows are appended to
-    the good table.  Returns file, line, final status and retry count per
+    and lets both tables be rewritten.  Promoted rows replace any earlier copy of
+    themselves in the good table, so a replay that stopped half-way can be run
+    again.  Returns file, line, final status and retry count per
     starting row.
     """
     import datetime as _dt
@@ -225,7 +226,10 @@ def replay_rejects(inputs, sink, cfg: RunConfig, max_rounds: int = 3, run_times=
         rows = rows.drop("_promoted")
         if promoted == 0:
             break
-    good = rows.filter(F.col("status_data") == "GOOD")
-    sink.write("usage_good", good.select(*PUBLISHED), mode="append")
-    sink.write("usage_reject", rows.filter(F.col("status_data") == "REJECT").select(*PUBLISHED))
+    text = rows.withColumn("retry_count", F.col("retry_count").cast("string"))
+    good = text.filter(F.col("status_data") == "GOOD").select(*PUBLISHED)
+    if not good.isEmpty():
+        kept = sink.read("usage_good").join(good.select("filename", "line_no"), ["filename", "line_no"], "left_anti")
+        sink.write("usage_good", kept.select(*PUBLISHED).unionByName(good).checkpoint())
+    sink.write("usage_reject", text.filter(F.col("status_data") == "REJECT").select(*PUBLISHED))
     return rows.select(F.col("filename").alias("file_name"), "line_no", "status_data", "retry_count")

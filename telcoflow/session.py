@@ -28,9 +28,11 @@ SCALE_SETTINGS = {
 
 
 def apply_scale_settings(spark: SparkSession) -> None:
-    """Apply ``SCALE_SETTINGS`` to a running session (runtime SQL settings only)."""
+    """Apply those ``SCALE_SETTINGS`` that the caller has not set (runtime SQL settings only)."""
+    given = set(spark.conf.getAll)
     for k, v in SCALE_SETTINGS.items():
-        spark.conf.set(k, v)
+        if k not in given:
+            spark.conf.set(k, v)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -38,9 +40,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
     It lies in the shared checkpoint folder the cluster names in
     ``spark.checkpoint.dir``.  Only when that is unset (a local session) is a
-    private temporary folder created and set as the checkpoint folder.
+    private temporary folder created and set as the checkpoint folder; on a
+    cluster that is an error, because executors do not share local disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="telcoflow-")
         spark.sparkContext.setCheckpointDir(root)
