@@ -36,17 +36,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
 
 def _depths(parents: DataFrame) -> DataFrame:
-    """`conv_id, turn, root_turn, depth`, by jumping to the parent's parent until every message is at its root."""
-    now = durable(parents.select("conv_id", "turn", F.coalesce("parent_turn", "turn").alias("root_turn"), F.col("parent_turn").isNotNull().cast("long").alias("depth")))
-    while True:
+    """`conv_id, turn, root_turn, depth`, by jumping to the parent's parent; messages that reached their root rest."""
+    answers = F.col("parent_turn").isNotNull()
+    now = durable(parents.select("conv_id", "turn", F.coalesce("parent_turn", "turn").alias("root_turn"), answers.cast("long").alias("depth"), answers.alias("open")))
+    while not (pending := now.where("open")).isEmpty():
         above = now.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("next"), F.col("depth").alias("more")).where("more > 0")
-        if above.isEmpty():
-            return now
-        joined = now.join(above, ["conv_id", "root_turn"], "left")
-        far = durable(joined.select("conv_id", "turn", F.coalesce("next", "root_turn").alias("root_turn"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")))
-        if far.agg(F.sum("depth")).first()[0] == now.agg(F.sum("depth")).first()[0]:
-            return far
-        now = far
+        joined = pending.join(above, ["conv_id", "root_turn"], "left")
+        depth = F.col("depth") + F.coalesce("more", F.lit(0))
+        moved = joined.select("conv_id", "turn", F.coalesce("next", "root_turn").alias("root_turn"), depth.alias("depth"), F.col("next").isNotNull().alias("open"))
+        now = durable(now.where("not open").union(moved))
+    return now.drop("open")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
