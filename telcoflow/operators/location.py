@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from telcoflow.functions.cellkeys import RADIO_4G, RADIO_CGI
 from telcoflow.layouts import GEO12
-from telcoflow.operators.lookup import attach, latest_per_key
+from telcoflow.operators.lookup import SUBSCRIBER_FIELDS, attach, fill_subscriber, latest_per_key, subscriber_index
 
 # Cell-table key types, in the order the payment cascade tries them.
 KEY_LACCI, KEY_ECI, KEY_CGI = "LACCI", "ECI", "CGI"
@@ -129,6 +129,20 @@ def attach_history(
     return attach(df, idx, fact_keys, list(keys), _history_tier(), name)
 
 
+def attach_subscriber(df: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm: DataFrame) -> DataFrame:
+    """Add the subscriber's type and the structs ``mtd`` and ``mm`` of their usual cells, by ``msisdn``.
+
+    The rows equal those of `subscriber_types` followed by `attach_history` for
+    both histories.  A number decides its subscriber and history, so these are
+    joined to each other first, and the events are shuffled once instead of
+    three times.
+    """
+    dim = attach_history(subscriber_index(subscribers), mtd, "mtd", "trx_date")
+    dim = attach_history(dim, mm, "mm", "mm_date")
+    out = attach(df, dim.hint("rebalance"), [F.col("msisdn")], ["msisdn"], [*SUBSCRIBER_FIELDS, "mtd", "mm"], "_sub")
+    return fill_subscriber(out).withColumns({"mtd": F.col("_sub.mtd"), "mm": F.col("_sub.mm")}).drop("_sub")
+
+
 def _placed(tier: str) -> Column:
     area = F.col(f"{tier}.area")
     return F.col(tier).isNotNull() & area.isNotNull() & (area != _BAD_AREA)
@@ -171,6 +185,11 @@ def propagate_unknown_region(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(hit, F.lit(_BAD_AREA)).otherwise(F.col(c)) for c in cols})
 
 
+def _lineage_columns(df: DataFrame) -> list[str]:
+    """Columns that tell the rows of one hot key apart."""
+    return [c for c in ("file_name", "filename", "line_no", "msisdn") if c in df.columns]
+
+
 def substitute_cell_key(df: DataFrame, mtd: DataFrame, mm: DataFrame, key: str = "trx_lacci", mode: str = "fallback") -> DataFrame:
     """Payment cell key, replaced by the subscriber's usual cell where the event's own is missing.
 
@@ -181,16 +200,15 @@ def substitute_cell_key(df: DataFrame, mtd: DataFrame, mm: DataFrame, key: str =
     ``override`` lets MTD replace any event key but a bare ``|``, and MM any
     key then held but a bare ``|``.  Adds ``cell_key`` and ``key_source``.
     """
-    def by_subscriber(h: DataFrame, date_col: str) -> DataFrame:
-        return latest_per_key(h.select("subs_id", date_col, "lacci_id"), ["subs_id"], newest=[date_col], then=["lacci_id"])
+    def by_subscriber(h: DataFrame, date_col: str, name: str) -> DataFrame:
+        h = latest_per_key(h.select("subs_id", date_col, "lacci_id"), ["subs_id"], newest=[date_col], then=["lacci_id"])
+        return h.select("subs_id", F.col("lacci_id").alias(name))
 
     # Payments without a subscriber have no history; they are spread instead of meeting on one key.
     nobody = F.col("subs_id").isNull() | (F.col("subs_id") == "-99")
-    salt = [c for c in ("file_name", "filename", "line_no", "msisdn") if c in df.columns]
-    history = [F.col("lacci_id").alias("k")]
-    out = attach(df, by_subscriber(mtd, "trx_date"), [F.col("subs_id")], ["subs_id"], history, "_mtdk", nobody, salt)
-    out = attach(out, by_subscriber(mm, "mm_date"), [F.col("subs_id")], ["subs_id"], history, "_mmk", nobody, salt)
-    out = out.withColumns({"_mtd_key": F.col("_mtdk.k"), "_mm_key": F.col("_mmk.k")}).drop("_mtdk", "_mmk")
+    usual = by_subscriber(mtd, "trx_date", "mtd").join(by_subscriber(mm, "mm_date", "mm"), "subs_id", "full")
+    out = attach(df, usual.hint("rebalance"), [F.col("subs_id")], ["subs_id"], ["mtd", "mm"], "_usual", nobody, _lineage_columns(df))
+    out = out.withColumns({"_mtd_key": F.col("_usual.mtd"), "_mm_key": F.col("_usual.mm")}).drop("_usual")
     event = F.col(key)
     missing = event.isNull() | event.isin("", "|")
     if mode == "fallback":
@@ -228,7 +246,7 @@ def cell_cascade(df: DataFrame, cells: DataFrame, key: str = "cell_key", order:
     for t in order:
         n = f"_cell_{t.lower()}"
         names.append(n)
-        out = attach(out, idx, [F.col(key), F.lit(t)], ["cell_key", "key_type"], _cell_tier(), n)
+        out = attach(out, idx, [F.col(key), F.lit(t)], ["cell_key", "key_type"], _cell_tier(), n, F.col(key).isNull(), _lineage_columns(df))
     hit_type = F.coalesce(*[F.when(F.col(n).isNotNull(), F.lit(t)) for n, t in zip(names, order)])
     return out.withColumns({"cell": F.coalesce(*[F.col(n) for n in names]), "cell_type": hit_type}).drop(*names)
 

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 # Private prefix of spreading keys; dimension keys never start with this control character.
 _SPREAD_PREFIX = "\u0001"
 
+SUBSCRIBER_FIELDS = ["subs_id", "cust_type_desc", "cust_subtype_desc"]
+
 
 def latest_per_key(
     dim: DataFrame,
@@ -38,6 +40,10 @@ def latest_per_key(
     first, so the choice is deterministic.  Rows with a NULL key are dropped:
     they can never be looked up.  ``row_number() == 1`` lets Spark keep only
     the best row per key inside each task before the shuffle.
+
+    The result is dealt out anew: a join right above the window would keep the
+    window's partitioning, and adaptive execution can split a hot fact key only
+    where both sides of the join are shuffled for it.
     """
     rest = [c for c in dim.columns if c not in keys and c not in newest and c not in then]
     order = [F.col(c).desc_nulls_last() for c in newest] + [F.col(c).asc_nulls_first() for c in [*then, *rest]]
@@ -45,7 +51,7 @@ def latest_per_key(
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    return dim.filter(not_null).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return dim.filter(not_null).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn").hint("rebalance")
 
 
 def spread_key(key: Column, never_matches: Column, salt_from: Sequence[str]) -> Column:
@@ -108,17 +114,18 @@ def subscriber_types(
     once uses its row with the latest ``trx_date``, then the least
     ``subs_id``; ``unique=False`` keeps one output row per listed row instead.
     """
-    dim = subscribers.select("msisdn", "trx_date", "subs_id", "cust_type_desc", "cust_subtype_desc")
-    if unique:
-        dim = latest_per_key(dim, ["msisdn"], newest=["trx_date"], then=["subs_id"])
-    out = attach(
-        fact,
-        dim,
-        [F.col(number)],
-        ["msisdn"],
-        ["subs_id", "cust_type_desc", "cust_subtype_desc"],
-        "_sub",
-    )
+    out = attach(fact, subscriber_index(subscribers, unique), [F.col(number)], ["msisdn"], SUBSCRIBER_FIELDS, "_sub")
+    return fill_subscriber(out, unknown_on_null).drop("_sub")
+
+
+def subscriber_index(subscribers: DataFrame, unique: bool = True) -> DataFrame:
+    """The subscriber table as looked up: by ``msisdn``, one row per number unless ``unique`` is off."""
+    dim = subscribers.select("msisdn", "trx_date", *SUBSCRIBER_FIELDS)
+    return latest_per_key(dim, ["msisdn"], newest=["trx_date"], then=["subs_id"]) if unique else dim
+
+
+def fill_subscriber(out: DataFrame, unknown_on_null: bool = False) -> DataFrame:
+    """Set the subscriber columns from the looked-up struct ``_sub``, with the defaults of a miss."""
     miss = F.col("_sub").isNull()
     if unknown_on_null:
         fill = {
@@ -132,4 +139,4 @@ def subscriber_types(
             "cust_type_desc": F.when(miss, F.lit("NQ")).otherwise(F.col("_sub.cust_type_desc")),
             "cust_subtype_desc": F.when(miss, F.lit("NQ")).otherwise(F.col("_sub.cust_subtype_desc")),
         }
-    return out.withColumns(fill).drop("_sub")
+    return out.withColumns(fill)

@@ -27,8 +27,7 @@ from telcoflow.operators.clean import (
     usage_run_fields,
 )
 from telcoflow.operators.dedup import USAGE_KEY, assign_record_ids, mark_duplicates, usage_dedup_key
-from telcoflow.operators.location import attach_cell, attach_history, radio_route, resolve_location
-from telcoflow.operators.lookup import subscriber_types
+from telcoflow.operators.location import attach_cell, attach_subscriber, radio_route, resolve_location
 from telcoflow.operators.marts import usage_summary
 from telcoflow.operators.products import bonus_product_line, usage_products
 from telcoflow.operators.quality import gate_null_or_sentinel
@@ -83,9 +82,7 @@ def locate(df: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm: DataFrame,
     Usage has no global-cell route: 4G radio types look up the 4G id, all
     others the lac-ci id.  Blank or NULL keys never match and are spread.
     """
-    out = subscriber_types(df, subscribers)
-    out = attach_history(out, mtd, "mtd", "trx_date")
-    out = attach_history(out, mm, "mm", "mm_date")
+    out = attach_subscriber(df, subscribers, mtd, mm)
     key = F.col("trx_lacci")
     out = attach_cell(
         out,

@@ -1,11 +1,12 @@
 """Operators on small hand-made tables that cover each rule and its edge cases."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from telcoflow import layouts as L
 from telcoflow.operators import dedup
 from telcoflow.operators.dedup import assign_record_ids, collapse_fanout, distinct_rows, mark_duplicates, staged_duplicates
-from telcoflow.operators.location import attach_cell, attach_history, radio_route, resolve_location, substitute_cell_key
+from telcoflow.operators.location import attach_cell, attach_history, attach_subscriber, radio_route, resolve_location, substitute_cell_key
 from telcoflow.operators.lookup import latest_per_key, subscriber_types
 from telcoflow.operators.products import label_if_listed, normalise_taxonomy, usage_products
 from telcoflow.operators.quality import gate_first_present, gate_null_or_sentinel, gate_sentinel
@@ -99,7 +100,7 @@ def test_substitute_cell_key_modes(spark):
     fallback = {r.line_no: (r.cell_key, r.key_source) for r in substitute_cell_key(fact, mtd, mm).collect()}
     assert fallback == {1: ("A", "EVENT"), 2: ("B", "MTD"), 3: ("", "NONE")}
     override = {r.line_no: r.cell_key for r in substitute_cell_key(fact, mtd, mm, mode="override").collect()}
-    assert override[1] == "C" and override[2] == "C"
+    assert override == {1: "C", 2: "|", 3: ""}
 
 
 def product_rows(spark):
@@ -238,3 +239,58 @@ def test_split_by_match_partitions_the_input(spark):
     hit, miss = split_by_match(fact, cells, "k", "lacci_id", ["lac"])
     assert [(r.line_no, r.lac) for r in hit.collect()] == [(1, "L1")]
     assert sorted(r.line_no for r in miss.collect()) == [2, 3]
+
+
+MM_HISTORY = ["mm_date" if c == "trx_date" else c for c in HISTORY]
+SUBSCRIBERS = ["msisdn", "trx_date", "subs_id", "cust_type_desc", "cust_subtype_desc"]
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as for dimensions that are too large to send round, with limits that suit small tables."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def hot_events(spark, key):
+    """Events of which every second one has the key value ``hot``."""
+    value = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("n"), "id"))
+    return spark.range(0, 20000, 1, 8).select(F.lit("f").alias("file_name"), F.col("id").alias("line_no"), value.alias(key))
+
+
+def test_hot_number_is_split(spark, shuffled_joins, capsys):
+    subs = dim(spark, SUBSCRIBERS, [("hot", "2026-11-30", "S1", "T", "U"), ("n1", "2026-11-30", "-99", "T", "U")])
+    mtd = dim(spark, HISTORY, [history_row("S1", "hot", "1|1", "A"), history_row("-99", "n1", "2|2", "A")])
+    mm = dim(spark, MM_HISTORY, [history_row("S1", "other", "3|3", "A")])
+    out = attach_subscriber(hot_events(spark, "msisdn"), subs, mtd, mm)
+    rows = out.collect()
+    assert len(rows) == 20000
+    assert {(r.subs_id, r.mtd.lacci_id, r.mm) for r in rows if r.msisdn == "hot"} == {("S1", "1|1", None)}
+    assert {(r.subs_id, r.cust_type_desc, r.mtd, r.mm) for r in rows if r.msisdn != "hot"} == {("-99", "T", None, None), ("-99", "NQ", None, None)}
+    out.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_hot_subscriber_is_split(spark, shuffled_joins, capsys):
+    events = hot_events(spark, "subs_id").withColumn("trx_lacci", F.lit("|"))
+    mtd = dim(spark, HISTORY, [history_row("n1", "1", "1|1", "A")])
+    mm = dim(spark, MM_HISTORY, [history_row("hot", "1", "3|3", "A"), history_row("n1", "1", "4|4", "A")])
+    out = substitute_cell_key(events, mtd, mm)
+    rows = out.collect()
+    assert len(rows) == 20000
+    assert {(r.cell_key, r.key_source) for r in rows if r.subs_id == "hot"} == {("3|3", "MM")}
+    assert {(r.cell_key, r.key_source) for r in rows if r.subs_id == "n1"} == {("1|1", "MTD")}
+    assert {(r.cell_key, r.key_source) for r in rows if r.subs_id not in ("hot", "n1")} == {("|", "NONE")}
+    out.explain()
+    assert "skew=true" in capsys.readouterr().out
