@@ -115,16 +115,17 @@ def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with personal data in `text` replaced, and `n_replaced`, the number of replacements.
 
-    The same entity gets the same surrogate in all documents, for one `key`. NULL texts stay NULL. Texts are
-    searched once; they are shuffled only if the surrogates are too many to send round.
+    The same entity gets the same surrogate in all documents, for one `key`. NULL texts stay NULL. Surrogates are
+    brought back by the text itself, so NULL and repeated ids are no matter. Texts are searched once; they are
+    shuffled only if the surrogates are too many to send round.
     """
-    text, found = F.coalesce("text", F.lit("")), F.col("text").rlike(ANY)
-    mentions = docs.where(found).select("doc_id", F.posexplode(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(0))).alias("place", "mention"))
-    mentions = durable(mentions)
+    text_id, found = F.md5(F.col("text").cast("binary")), F.col("text").rlike(ANY)
+    mentions = docs.where(found).select(text_id.alias("found_id"), F.posexplode(F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(0))).alias("place", "mention"))
+    mentions = durable(mentions.distinct())
     named = mentions.join(surrogate_table(mentions, key), "mention")
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("place", "surrogate"))), lambda s: s["surrogate"])
-    by_doc = named.groupBy(F.col("doc_id").alias("found_id")).agg(ordered.alias("found_surrogates"))
-    joined = docs.join(broadcast_if_small(durable(by_doc)), F.col("doc_id") == F.col("found_id"), "left")
+    by_text = named.groupBy("found_id").agg(ordered.alias("found_surrogates"))
+    joined = docs.join(broadcast_if_small(durable(by_text)), text_id == F.col("found_id"), "left")
     pieces = F.zip_with(F.split("text", ANY, -1), "found_surrogates", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     changed = F.when(F.col("found_id").isNotNull(), F.array_join(pieces, "")).otherwise(F.col("text"))
     n_replaced = F.coalesce(F.size("found_surrogates"), F.lit(0))
