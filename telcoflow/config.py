@@ -10,8 +10,8 @@ import datetime as _dt
 class RunConfig:
     """Constants of one processing run.
 
-    The defaults are neutral placeholders; a deployment passes its own brand,
-    site names, load user and job id.  ``run_ts`` is the load time stamped on
+    The defaults are example values; a deployment passes its own brand, site
+    names, fee labels, load user and job id.  ``run_ts`` is the load time stamped on
     published rows; it defaults to a fixed value so reruns are reproducible.
     """
 

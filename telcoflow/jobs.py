@@ -86,13 +86,19 @@ def payment_run(spark: SparkSession, folder: str, cfg: RunConfig = CFG) -> Folde
     return sink
 
 
-def usage_stage1_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Usage stage 1: writes invalid rows and the enriched hand-off, returns the hand-off."""
+def _usage_stage1(spark: SparkSession, folder: str) -> FolderSink:
+    """Usage stage 1 alone: writes invalid rows and the enriched hand-off."""
     inp = _inputs(spark, folder)
     sink = _sink(spark, "usage1")
     stage1 = usage.usage_enrich(inp.usage, inp.subscribers, inp.location_mtd, inp.location_mm, inp.cells, CFG)
     sink.write("usage_invalid", stage1["invalid"])
     sink.write("usage_enriched", stage1["enriched"])
+    return sink
+
+
+def usage_stage1_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Main columns of the usage hand-off, as stage 1 writes it."""
+    sink = _usage_stage1(spark, folder)
     cols = ["rec_id", "msisdn", "trx_date", "subs_id", "trx_lacci", "lacci_id", "lacci_closing_flag", "rev"]
     return _lineage(sink.read("usage_enriched")).select(*KEY, *cols)
 
@@ -719,7 +725,7 @@ def revenue_forecast_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.anomaly_scores(usage_run(spark, folder).read("usage_enriched"))
+    return reports.anomaly_scores(_usage_stage1(spark, folder).read("usage_enriched"))
 
 
 def reject_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from telcoflow import layouts as L
+from telcoflow.sources.delimited import read_feed_files
 from telcoflow.sources.parquet import read_feed_table, read_parquet_declared
 
 MM_HISTORY = ["mm_date" if c == "trx_date" else c for c in L.LOCATION_HISTORY]
@@ -45,3 +46,11 @@ class Inputs:
             products=read_parquet_declared(spark, p("products"), L.PRODUCTS),
             bonus=read_parquet_declared(spark, p("bonus_catalogue"), L.BONUS_CATALOGUE),
         )
+
+    def with_feed_files(self, spark: SparkSession, sep: str = "|", **paths: str | list[str]) -> "Inputs":
+        """These inputs with feeds read from delimited files instead of tables.
+
+        ``paths`` names ``usage``, ``recharges`` or ``payments``, each with a file, a folder, a glob or a list of them.
+        """
+        layouts = {"usage": L.USAGE_FEED, "recharges": L.RECHARGE_FEED, "payments": L.PAYMENT_FEED}
+        return dataclasses.replace(self, **{name: read_feed_files(spark, path, layouts[name], sep) for name, path in paths.items()})

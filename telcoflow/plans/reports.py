@@ -14,7 +14,7 @@ from telcoflow.layouts import MONEY
 from telcoflow.operators.location import attach_cell, radio_route
 from telcoflow.operators.lookup import attach
 from telcoflow.operators.quality import failing_columns
-from telcoflow.operators.union import union_all, union_distinct
+from telcoflow.operators.union import union_all
 
 _DUPLICATE = ["DUP", "DUP1", "DUP2", "REPEAT"]
 
@@ -65,13 +65,8 @@ def branch_union(rows: DataFrame, cells: DataFrame) -> DataFrame:
     eci = cells.filter(F.col("eci").isNotNull()).select(F.col("eci").alias("k")).distinct().withColumn("hit", F.lit(True))
     out = attach(rows, lacci, [F.col("cell_key")], ["k"], ["hit"], "_lacci")
     out = attach(out, eci, [F.col("cell_key")], ["k"], ["hit"], "_eci")
-    in_lacci, in_eci = F.col("_lacci").isNotNull(), F.col("_eci").isNotNull()
-    branches = [
-        out.filter(in_lacci).withColumn("branch", F.lit("LACCI")),
-        out.filter(~in_lacci & in_eci).withColumn("branch", F.lit("ECI")),
-        out.filter(~in_lacci & ~in_eci).withColumn("branch", F.lit("REST")),
-    ]
-    return union_distinct([b.drop("_lacci", "_eci") for b in branches])
+    branch = F.when(F.col("_lacci").isNotNull(), "LACCI").when(F.col("_eci").isNotNull(), "ECI").otherwise("REST")
+    return out.withColumn("branch", branch).drop("_lacci", "_eci").distinct()
 
 
 def reject_reasons(rejects: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Readers and writers: delimited feed text, declared Parquet, catalogue tables and sinks."""
 
-from telcoflow.sources.delimited import number_lines, read_batch, read_delimited, write_delimited
+from telcoflow.sources.delimited import number_lines, read_batch, read_delimited, read_feed_files, write_delimited
 from telcoflow.sources.parquet import read_feed_table, read_parquet_declared
 from telcoflow.sources.tables import (
     CatalogSink,
@@ -20,6 +20,7 @@ __all__ = [
     "publish_outputs",
     "read_batch",
     "read_delimited",
+    "read_feed_files",
     "read_feed_table",
     "read_parquet_declared",
     "read_stage_typed",

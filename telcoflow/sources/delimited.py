@@ -65,6 +65,12 @@ def read_batch(spark: SparkSession, path: str | list[str], columns: list[str], s
     )
 
 
+def read_feed_files(spark: SparkSession, path: str | list[str], columns: list[str], sep: str = "|") -> DataFrame:
+    """Delimited feed files as a feed table: the declared fields, then ``file_name`` and ``line_no``."""
+    rows = read_batch(spark, path, columns, sep)
+    return rows.select(*columns, F.col("filename").alias("file_name"), F.col("line").alias("line_no"))
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "~") -> None:
     """Write rows as headerless delimited text: NULL as ``\\N``, blanks as empty fields.
 

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 class FolderSink:
     """Tables as Parquet folders under one root (a shared file system or object store path).
 
-    Each write replaces the table; a failed write commits nothing, so a rerun
-    of the same run simply writes it again.
+    Each write replaces the whole table, whatever the session says about
+    partitions; a failed write commits nothing, so a rerun writes it again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -25,7 +25,7 @@ class FolderSink:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-        w = df.write.mode(mode)
+        w = df.write.mode(mode).option("partitionOverwriteMode", "static")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))

@@ -4,6 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from telcoflow import jobs
+from telcoflow import layouts as L
+from telcoflow.config import RunConfig
+from telcoflow.plans import payment
+from telcoflow.plans.inputs import Inputs
+from telcoflow.sources import FolderSink, write_delimited
 from tests.helpers import assert_same_bag
 
 
@@ -87,3 +92,30 @@ def test_distinct_subscribers_estimate_close_to_exact(spark, small_dir):
     rows = joined.collect()
     assert all(r.exact is not None and r.subscribers_est is not None for r in rows)
     assert all(r.subscribers_est == r.exact for r in rows if r.exact < 100)
+
+
+def test_payments_from_text_files_equal_those_from_tables(spark, tiny_dir, tmp_path):
+    tables = Inputs.from_folder(spark, tiny_dir)
+    write_delimited(tables.payments.select(*L.PAYMENT_FEED), f"{tmp_path}/feed", "~")
+    files = tables.with_feed_files(spark, "~", payments=f"{tmp_path}/feed")
+    published = []
+    for name, inputs in (("tables", tables), ("files", files)):
+        sink = FolderSink(spark, f"{tmp_path}/{name}")
+        payment.payment_daily_run(inputs, RunConfig(), sink)
+        published.append({t: sink.read(t).drop("filename", "line_no").collect() for t in ("payment_good", "payment_reject")})
+    assert published[0]["payment_good"] and published[0]["payment_reject"]
+    for t, rows in published[0].items():
+        assert_same_bag(published[1][t], rows, t)
+
+
+def test_payment_branches(spark):
+    """A key of both kinds goes to the first branch; repeated payments and repeated cells add no rows."""
+    from telcoflow.operators.union import union_distinct
+    from telcoflow.plans import reports
+
+    rows = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", "b"), ("3", "c"), ("4", None)], "id string, cell_key string")
+    cells = spark.createDataFrame([("a", "b"), ("a", "a"), (None, None)], "lacci_id string, eci string")
+    out = reports.branch_union(rows, cells)
+    found = [(r.id, r.branch) for r in out.collect()]
+    assert_same_bag(union_distinct([out, out.where("branch = 'ECI'")]).collect(), out.collect(), "branches")
+    assert sorted(found) == [("1", "LACCI"), ("2", "ECI"), ("3", "REST"), ("4", "REST")]
