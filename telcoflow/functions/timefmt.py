@@ -27,6 +27,13 @@ def parse_compact_time(c: Column | str) -> Column:
     return F.when(c.rlike("^[0-9]{14}$") & (part(13, 2) < 60) & (part(11, 2) < 60), ts)
 
 
+def wall_seconds(ts: Column | str) -> Column:
+    """Seconds of a zone-free timestamp's wall time since 1970; differences ignore daylight saving."""
+    ts = _col(ts)
+    clock = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + clock
+
+
 def period_key(d: Column | str) -> Column:
     """A date as ``yyyyMMdd`` text; NULL stays NULL."""
     return F.date_format(_col(d), "yyyyMMdd")

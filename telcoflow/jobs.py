@@ -8,6 +8,8 @@ they read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ from telcoflow.operators.products import (
 )
 from telcoflow.operators.quality import gate_sentinel
 from telcoflow.operators.union import union_all
-from telcoflow.plans import monthly, payment, recharge, reports, usage
+from telcoflow.plans import behaviour, catalogue, monthly, payment, recharge, reports, usage
 from telcoflow.plans.inputs import Inputs
 from telcoflow.session import apply_scale_settings, work_folder
 from telcoflow.sources.delimited import read_delimited, write_delimited
@@ -190,12 +192,27 @@ def apply_subscriber_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_busy_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Each cell's busiest hour per day by data volume, from first copies of valid usage events."""
-    inp, h = _usage_handoff(spark, folder)
-    marked = _lineage(mark_duplicates(usage_dedup_key(h.drop("status")), USAGE_KEY, ["filename", "rec_id"]))
-    first = marked.filter((F.col("status") == "NODUP") & F.col("trx_date").isNotNull()).select(*KEY, "trx_date", "trx_hour")
-    cells = reports.usage_cell_lookup(inp).filter("cell_hit").select(*KEY, F.col("cell_lacci_id").alias("lacci_id"))
-    volume = inp.usage.select(*KEY, "total_volume")
-    return monthly.busy_hours(first.join(cells, KEY).join(volume, KEY))
+    inp = _inputs(spark, folder)
+    located = reports.in_known_cells(usage.first_copies(inp.usage).filter("trx_date IS NOT NULL"), inp.cells)
+    return monthly.busy_hours(located.select(F.col("cell.lacci_id").alias("lacci_id"), "trx_date", "trx_hour", "total_volume"))
+
+
+def regency_mobility_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily subscriber movements between regencies, from consecutive located usage events."""
+    inp = _inputs(spark, folder)
+    events = usage.first_copies(inp.usage).filter("trx_date IS NOT NULL AND trim(a_party) <> ''")
+    return behaviour.regency_moves(behaviour.place_events(events, inp.cells))
+
+
+def subscriber_month_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subscriber's month across usage, top-ups and purchases, for customer value and churn work."""
+    return behaviour.month_profile(_good_events(spark, folder), month="2026-11")
+
+
+def purchase_topup_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-up that each good plan purchase was most likely paid from."""
+    purchases = payment_run(spark, folder).read("payment_good")
+    return behaviour.attribute_purchases(purchases, recharge_run(spark, folder).read("recharge_good"))
 
 
 def publish_outputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,6 +243,22 @@ def payment_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return payment.payment_dispositions(payment_run(spark, folder))
 
 
+def daily_runs(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Run all three pipelines on ``inputs``; returns what became of every feed line."""
+    apply_scale_settings(spark)
+    runs = [
+        ("usage", usage.usage_daily_run, usage.usage_dispositions),
+        ("recharge", recharge.recharge_daily_run, recharge.recharge_dispositions),
+        ("payment", payment.payment_daily_run, payment.payment_dispositions),
+    ]
+    parts = []
+    for feed, run, dispositions in runs:
+        sink = _sink(spark, feed)
+        run(inputs, CFG, sink)
+        parts.append(dispositions(sink).select(F.lit(feed).alias("feed"), "file_name", F.col("line_no").alias("line"), "disposition"))
+    return union_all(parts)
+
+
 def reconcile_run_counts(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     parts = [
@@ -573,7 +606,7 @@ def rank_usage_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     inp, h = _usage_handoff(spark, folder)
-    out = usage.classify(h, inp.products, inp.bonus)
+    out = usage.label(h, inp.products, inp.bonus)
     return _lineage(out).select(*KEY, "status_data", F.col("reasons").cast("int").alias("reasons"))
 
 
@@ -669,8 +702,12 @@ def reject_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reject_reasons(usage_run(spark, folder).read("usage_reject"))
 
 
+def _good_events(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.good_events(usage_run(spark, folder), recharge_run(spark, folder), payment_run(spark, folder))
+
+
 def daily_revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_revenue(usage_run(spark, folder), recharge_run(spark, folder), payment_run(spark, folder))
+    return reports.daily_revenue(_good_events(spark, folder))
 
 
 def usual_cell_month_to_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -729,6 +766,28 @@ def usage_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected usage enriched again with the current dimensions, until a round promotes nothing."""
+    out = usage.replay_rejects(_inputs(spark, folder), usage_run(spark, folder))
+    return out.select(*KEY, "status_data", "retry_count")
+
+
+# Days on which newer subscriber snapshots arrive and rejected usage is tried again.
+REPLAY_DAYS = [datetime.datetime(2026, 12, day) for day in (1, 2, 3)]
+
+
+def reject_replay_changed_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected usage tried again after each day's subscriber updates, promoted once its subscriber is known."""
     inp = _inputs(spark, folder)
-    sink = usage_run(spark, folder)
-    return usage.replay_rejects(inp, sink, CFG)
+    updates = read_parquet_declared(spark, f"{folder.rstrip('/')}/subscriber_updates.parquet", inp.subscribers.columns)
+
+    def subscribers_at(day: datetime.datetime) -> DataFrame:
+        return inp.subscribers.unionByName(updates.filter(F.col("trx_date") <= day.strftime("%Y-%m-%d")))
+
+    out = usage.replay_rejects(inp, usage_run(spark, folder), REPLAY_DAYS, len(REPLAY_DAYS), subscribers_at)
+    return out.select(*KEY, "status_data", "retry_count", F.to_date("retry_ts").alias("retry_date"), "subs_id")
+
+
+def publish_runs_to_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all three pipelines and publish their results as catalogue tables; returns each table's width and rows."""
+    runs = [usage_run(spark, folder), recharge_run(spark, folder), payment_run(spark, folder)]
+    return catalogue.publish_runs(runs, _run_database(spark, "telcoflow_published"))

@@ -7,7 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from telcoflow import layouts as L
-from telcoflow.sources.delimited import read_feed_files
+from telcoflow.sources.delimited import read_delimited, read_feed_files
 from telcoflow.sources.parquet import read_feed_table, read_parquet_declared
 
 MM_HISTORY = ["mm_date" if c == "trx_date" else c for c in L.LOCATION_HISTORY]
@@ -54,3 +54,8 @@ class Inputs:
         """
         layouts = {"usage": L.USAGE_FEED, "recharges": L.RECHARGE_FEED, "payments": L.PAYMENT_FEED}
         return dataclasses.replace(self, **{name: read_feed_files(spark, path, layouts[name], sep) for name, path in paths.items()})
+
+    def with_dimension_files(self, spark: SparkSession, sep: str, **paths: str | list[str]) -> "Inputs":
+        """These inputs with ``cells`` or ``bonus`` read from delimited files instead of tables."""
+        layouts = {"cells": L.CELLS, "bonus": L.BONUS_CATALOGUE}
+        return dataclasses.replace(self, **{name: read_delimited(spark, path, layouts[name], sep) for name, path in paths.items()})

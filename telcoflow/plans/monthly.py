@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telcoflow.functions.numbers import whole_number
 from telcoflow.operators.lookup import latest_per_key
 
 COMPARED = ("subs_id", "status", "cust_type_desc", "cust_subtype_desc")
@@ -40,10 +41,8 @@ def busy_hours(events: DataFrame) -> DataFrame:
 
     The greatest volume counts, then the most events, then the earlier hour. A volume that isn't a whole number is 0.
     """
-    text = F.trim(F.col("total_volume"))
-    volume = F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint"))
     hours = events.groupBy("lacci_id", "trx_date", "trx_hour").agg(
-        F.sum(F.coalesce(volume, F.lit(0))).alias("volume"), F.count(F.lit(1)).alias("events")
+        F.sum(whole_number("total_volume")).alias("volume"), F.count(F.lit(1)).alias("events")
     )
     best = F.max(F.struct("volume", "events", (-F.col("trx_hour")).alias("early")))
     days = hours.groupBy("lacci_id", "trx_date").agg(

@@ -13,8 +13,10 @@ from telcoflow.functions.timefmt import parse_compact_time
 from telcoflow.layouts import MONEY
 from telcoflow.operators.location import attach_cell, radio_route
 from telcoflow.operators.lookup import attach
+from telcoflow.operators.marts import recharge_amount
 from telcoflow.operators.quality import failing_columns
 from telcoflow.operators.union import union_all
+from telcoflow.plans.usage import first_copies
 
 _DUPLICATE = ["DUP", "DUP1", "DUP2", "REPEAT"]
 
@@ -42,17 +44,25 @@ def usage_cell_lookup(inp) -> DataFrame:
     look up the 4G id, all others the lac-ci id.
     """
     _, key = usage_cell_keys("cell_id", "future_string3")
-    u = inp.usage.withColumn("trx_lacci", key)
+    out = _attach_usage_cell(inp.usage.withColumn("trx_lacci", key), inp.cells)
+    return out.withColumns({"cell_hit": F.col("cell").isNotNull(), "cell_lacci_id": F.col("cell.lacci_id")})
+
+
+def in_known_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Usage rows (with their key ``trx_lacci``) whose cell is found, with the struct ``cell``."""
+    return _attach_usage_cell(rows, cells).filter(F.col("cell").isNotNull())
+
+
+def _attach_usage_cell(rows: DataFrame, cells: DataFrame) -> DataFrame:
     k = F.col("trx_lacci")
-    out = attach_cell(
-        u,
-        inp.cells,
+    return attach_cell(
+        rows,
+        cells,
         k,
         radio_route(F.col("future_string3"), with_cgi=False),
         never_matches=k.isNull() | k.isin("", "|"),
         salt_from=["file_name", "line_no"],
     )
-    return out.withColumns({"cell_hit": F.col("cell").isNotNull(), "cell_lacci_id": F.col("cell.lacci_id")})
 
 
 def branch_union(rows: DataFrame, cells: DataFrame) -> DataFrame:
@@ -75,54 +85,42 @@ def reject_reasons(rejects: DataFrame) -> DataFrame:
     return exploded.groupBy("trx_date", "column_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def daily_revenue(usage_sink, recharge_sink, payment_sink) -> DataFrame:
-    """Good events and revenue per feed, day and sales region."""
-    u = usage_sink.read("usage_good").select(F.lit("usage").alias("feed"), "trx_date", "region_sales", F.col("rev").cast(MONEY).alias("amount"))
+def good_events(usage_sink, recharge_sink, payment_sink) -> DataFrame:
+    """Good rows of all three feeds with ``feed``, number, day, sales region, ``amount`` and data volume."""
+    nothing = F.lit(None).cast("string").alias("total_volume")
+    u = usage_sink.read("usage_good").select(
+        F.lit("usage").alias("feed"), "msisdn", "trx_date", "region_sales", F.col("rev").cast(MONEY).alias("amount"), "total_volume"
+    )
     r = (
         recharge_sink.read("recharge_good")
         .dropDuplicates(["filename", "line_no"])
-        .select(
-            F.lit("recharge").alias("feed"),
-            "trx_date",
-            "region_sales",
-            F.coalesce(to_money("recharge_amount"), F.lit(0).cast(MONEY)).alias("amount"),
-        )
+        .select(F.lit("recharge").alias("feed"), "msisdn", "trx_date", "region_sales", recharge_amount().alias("amount"), nothing)
     )
     p = payment_sink.read("payment_good").select(
         F.lit("payment").alias("feed"),
+        "msisdn",
         F.try_to_timestamp(F.col("trx_date"), F.lit("yyyy-MM-dd")).cast("date").alias("trx_date"),
         "region_sales",
         F.coalesce(to_money("plan_price"), F.lit(0).cast(MONEY)).alias("amount"),
+        nothing,
     )
-    return (
-        union_all([u, r, p])
-        .groupBy("feed", "trx_date", "region_sales")
-        .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").cast(MONEY).alias("revenue"))
+    return union_all([u, r, p])
+
+
+def daily_revenue(events: DataFrame) -> DataFrame:
+    """Good events and revenue per feed, day and sales region."""
+    return events.groupBy("feed", "trx_date", "region_sales").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("amount").cast(MONEY).alias("revenue")
     )
 
 
 def usual_cell(inp, month: str) -> DataFrame:
     """Each subscriber's most used resolved cell in ``month`` (``yyyy-MM``) from non-duplicate valid usage."""
-    from telcoflow.config import RunConfig
-    from telcoflow.operators.dedup import USAGE_KEY, assign_record_ids, mark_duplicates, usage_dedup_key
-    from telcoflow.plans import usage
-
-    rows = assign_record_ids(inp.usage.filter(usage.is_valid(inp.usage)))
-    rows = usage_dedup_key(usage.normalise(rows, RunConfig()).drop("status"))
-    rows = mark_duplicates(rows, USAGE_KEY, ["filename", "rec_id"]).filter(F.col("status") == "NODUP")
+    rows = first_copies(inp.usage)
     rows = rows.filter(F.date_format("trx_date", "yyyy-MM") == month)
     a = F.col("a_party")
     rows = rows.filter(a.isNotNull() & (F.trim(a) != ""))
-    _, key = usage_cell_keys("cell_id", "future_string3")
-    k = F.col("trx_lacci")
-    located = attach_cell(
-        rows,
-        inp.cells,
-        k,
-        radio_route(F.col("future_string3"), with_cgi=False),
-        never_matches=k.isNull() | k.isin("", "|"),
-        salt_from=["file_name", "line_no"],
-    ).filter(F.col("cell").isNotNull())
+    located = in_known_cells(rows, inp.cells)
     per_cell = located.groupBy(F.col("a_party").alias("msisdn"), F.col("cell.lacci_id").alias("lacci_id")).agg(
         F.count(F.lit(1)).alias("trx"),
         F.sum(F.coalesce(to_money("call_duration"), F.lit(0).cast(MONEY))).cast("bigint").alias("dur"),

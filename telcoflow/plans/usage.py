@@ -7,6 +7,8 @@ quality and publishes good, reject, duplicate and summary tables.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,18 +130,33 @@ def usage_enrich(feed: DataFrame, subscribers: DataFrame, mtd: DataFrame, mm: Da
     return {"invalid": invalid, "enriched": conform(wide, HANDOFF, USAGE_RENAMES)}
 
 
-def classify(enriched: DataFrame, products: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Product labels, bonus product line, duplicate marks and gate result of hand-off rows.
+def first_copies(feed: DataFrame) -> DataFrame:
+    """Valid usage rows without later copies of the same event, normalised but not looked up."""
+    rows = assign_record_ids(feed.filter(is_valid(feed)))
+    rows = usage_dedup_key(normalise(rows, RunConfig()).drop("status"))
+    return mark_duplicates(rows, USAGE_KEY, ["filename", "rec_id"]).filter(F.col("status") == "NODUP")
+
 
-    Adds ``rangking``, ``status`` (NODUP/DUP), ``status_data`` (GOOD/REJECT),
-    ``reasons`` and ``outcome`` (DUP, GOOD or REJECT).
+def duplicate_marks(enriched: DataFrame) -> DataFrame:
+    """Rank, status and first copy of every hand-off row, by ``(filename, line_no)``.
+
+    Only the key members are read and shuffled, not the whole record.
     """
-    df = enriched.drop(*L.PROD4, "productline_bonus_l4", "status", "status_data")
-    df = usage_products(df, products)
-    df = bonus_product_line(df, bonus)
-    df = usage_dedup_key(df)
-    df = mark_duplicates(df, USAGE_KEY, ["filename", "rec_id"], first_cols=["filename", "line_no"])
-    df = gate_null_or_sentinel(df)
+    narrow = usage_dedup_key(enriched.drop("status")).select("filename", "line_no", "rec_id", *USAGE_KEY)
+    marked = mark_duplicates(narrow, USAGE_KEY, ["filename", "rec_id"], first_cols=["filename", "line_no"])
+    return marked.select("filename", "line_no", "rangking", "status", "first_filename", "first_line_no")
+
+
+def label(enriched: DataFrame, products: DataFrame, bonus: DataFrame) -> DataFrame:
+    """Product labels, bonus product line and gate result (``status_data``, ``reasons``) of hand-off rows."""
+    df = enriched.drop(*L.PROD4, "productline_bonus_l4", "status_data")
+    return gate_null_or_sentinel(bonus_product_line(usage_products(df, products), bonus))
+
+
+def classify(enriched: DataFrame, products: DataFrame, bonus: DataFrame) -> DataFrame:
+    """Hand-off rows with labels, gate result and duplicate marks; ``outcome`` is DUP, GOOD or REJECT."""
+    marks = duplicate_marks(enriched).hint("merge")
+    df = label(enriched.drop("status"), products, bonus).join(marks, ["filename", "line_no"])
     return df.withColumn("outcome", F.when(F.col("status") == "DUP", F.lit("DUP")).otherwise(F.col("status_data")))
 
 
@@ -187,41 +204,47 @@ def usage_dispositions(sink) -> DataFrame:
     return out
 
 
-def replay_rejects(inputs, sink, cfg: RunConfig, max_rounds: int = 3, run_times=None) -> DataFrame:
+def replay_rejects(inputs, sink, run_times=None, max_rounds: int = 3, subscribers_at=None) -> DataFrame:
     """Re-enrich rejected non-duplicate usage against the current dimensions, in rounds.
 
     Each round looks up subscriber, location and product again for every
     still-rejected row, adds 1 to ``retry_count`` and stamps ``retry_ts``
     with the round's time; rows that now pass leave as GOOD.  Rounds stop
-    when one promotes nothing, or after ``max_rounds``.  Each round's result
-    is checkpointed to the shared checkpoint folder, which cuts the lineage
-    and lets both tables be rewritten.  Promoted rows replace any earlier copy of
-    themselves in the good table, so a replay that stopped half-way can be run
-    again.  Returns file, line, final status and retry count per
-    starting row.
+    when one promotes nothing, or after ``max_rounds``.  With
+    ``subscribers_at``, a function from a round's time to the subscriber
+    table of that time, dimensions differ between rounds and all of them run.
+
+    Each round's result is checkpointed to the shared checkpoint folder, which
+    cuts the lineage and lets both tables be rewritten.  Promoted rows replace
+    any earlier copy of themselves in the good table, so a replay that stopped
+    half-way can be run again.  Returns file, line, final status, retry count,
+    time of the last round and subscriber id per starting row.
     """
-    import datetime as _dt
-
     handoff = sink.read("usage_enriched").select("filename", "line_no", "trx_lacci")
     rows = sink.read("usage_reject").join(handoff, ["filename", "line_no"], "left")
     rows = rows.withColumns(
         {"retry_count": F.col("retry_count").cast("int"), "status_data": F.lit("REJECT"), "file_name": F.col("filename")}
     )
     columns = rows.columns
-    for n in range(1, max_rounds + 1):
-        stamp_ts = (run_times[n - 1] if run_times else _dt.datetime.now(_dt.timezone.utc)).strftime("%Y-%m-%d %H:%M:%S")
+    for n in range(max_rounds):
+        now = run_times[n] if run_times else datetime.datetime.now(datetime.timezone.utc)
+        subscribers = subscribers_at(now) if subscribers_at else inputs.subscribers
         pending = rows.filter(F.col("status_data") == "REJECT")
         settled = rows.filter(F.col("status_data") != "REJECT")
-        redo = locate(pending, inputs.subscribers, inputs.location_mtd, inputs.location_mm, inputs.cells)
+        redo = locate(pending, subscribers, inputs.location_mtd, inputs.location_mm, inputs.cells)
         redo = usage_products(redo, inputs.products)
         redo = gate_null_or_sentinel(redo.drop("status_data"))
         redo = redo.withColumns(
-            {"retry_count": F.col("retry_count") + 1, "retry_ts": F.lit(stamp_ts), "_promoted": F.col("status_data") == "GOOD"}
+            {
+                "retry_count": F.col("retry_count") + 1,
+                "retry_ts": F.lit(now.strftime("%Y-%m-%d %H:%M:%S")),
+                "_promoted": F.col("status_data") == "GOOD",
+            }
         )
         rows = settled.withColumn("_promoted", F.lit(False)).unionByName(redo.select(*columns, "_promoted")).checkpoint()
-        promoted = rows.filter("_promoted").count()
+        unchanged = rows.filter("_promoted").isEmpty()
         rows = rows.drop("_promoted")
-        if promoted == 0:
+        if unchanged and not subscribers_at:
             break
     text = rows.withColumn("retry_count", F.col("retry_count").cast("string"))
     good = text.filter(F.col("status_data") == "GOOD").select(*PUBLISHED)
@@ -229,4 +252,4 @@ def replay_rejects(inputs, sink, cfg: RunConfig, max_rounds: int = 3, run_times=
         kept = sink.read("usage_good").join(good.select("filename", "line_no"), ["filename", "line_no"], "left_anti")
         sink.write("usage_good", kept.select(*PUBLISHED).unionByName(good).checkpoint())
     sink.write("usage_reject", text.filter(F.col("status_data") == "REJECT").select(*PUBLISHED))
-    return rows.select(F.col("filename").alias("file_name"), "line_no", "status_data", "retry_count")
+    return rows.select(F.col("filename").alias("file_name"), "line_no", "status_data", "retry_count", "retry_ts", "subs_id")
