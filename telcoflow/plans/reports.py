@@ -205,14 +205,15 @@ def late_records(feed: DataFrame) -> DataFrame:
     return late.groupBy("file_name").agg(F.count(F.lit(1)).alias("late_rows"), F.max("days").cast("int").alias("max_days_late"))
 
 
-# Horizon of the revenue forecast, in days.
+# Horizon of the revenue forecast, and the month of history it is fitted on, in days.
 FORECAST_DAYS = 7
+HISTORY_DAYS = 30
 
 
 def revenue_forecast(daily: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
     """Next days' good revenue per sales region: linear trend times a day-of-week factor.
 
-    The history is the latest month, from its first to its last day with revenue anywhere; days on which a region earned
+    The history is the latest ``HISTORY_DAYS`` days, from the first to the last with revenue anywhere; days on which a region earned
     nothing count as 0. Each region (all feeds together) is fitted with a least-squares line over the day number; each weekday's factor is its mean
     revenue over the region's overall mean.  All fitting is done by Spark
     aggregates, per region, so it scales with the number of regions.
@@ -223,7 +224,7 @@ def revenue_forecast(daily: DataFrame, horizon: int = FORECAST_DAYS) -> DataFram
         .agg(F.sum("revenue").cast("double").alias("revenue"))
     )
     last = hist.agg(F.max("trx_date").alias("last"))
-    month = hist.join(F.broadcast(last), F.trunc("trx_date", "month") == F.trunc("last", "month")).drop("last")
+    month = hist.join(F.broadcast(last), F.col("trx_date") > F.date_sub("last", HISTORY_DAYS)).drop("last")
     span = month.agg(F.sequence(F.min("trx_date"), F.max("trx_date")).alias("days"))
     regions = month.select("region_sales").distinct()
     every_day = regions.join(F.broadcast(span)).select("region_sales", F.explode("days").alias("trx_date"))
