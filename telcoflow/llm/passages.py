@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from telcoflow.llm.common import read_table, stored
 
 SHINGLE_WORDS = 5
-#: A seed is picked from every run of this many shingles.
-RUN = 6
 MIN_WORDS, MIN_SIMILARITY = 50, 0.8
+#: The low bits of a hash tell how many words it covers. The 48 bits above them compress well in shuffles.
+WIDTH_BITS = 16
 #: Words beyond a chain's ends into which a passage may extend.
 REACH = 60
 #: Words of a match that one unmatched word between two matches costs.
@@ -29,67 +29,83 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = pick(values[:-step], values[step:])
-        done += step
-    return values
+def _with_width(hashes: np.ndarray, words: int) -> np.ndarray:
+    return (hashes >> np.uint64(WIDTH_BITS) << np.uint64(WIDTH_BITS) | np.uint64(words)).view(np.int64)
 
 
-def seeds(words: list[bytes], shingle: int = SHINGLE_WORDS, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the shingles with the lowest hash in some run of `run`; repeats keep their first place."""
+def seeds(words: list[bytes], shingle: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of all shingles, in order of place."""
     if len(words) < shingle:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64)
     codes = np.fromiter(map(crc32, words), np.uint64, len(words)) + np.uint64(1)
     hashes = np.zeros(len(words) - shingle + 1, np.uint64)
     for k in range(shingle):
         hashes = (hashes + codes[k : len(hashes) + k]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(31)
-    width, edge = min(run, len(hashes)), np.zeros(min(run, len(hashes)) - 1, np.uint64)
-    lowest = _slide(hashes, width, np.minimum)
-    places = np.flatnonzero(hashes == _slide(np.r_[edge, lowest, edge], width, np.maximum))
-    found, first = np.unique(hashes[places], return_index=True)
-    return found.view(np.int64), places[first]
+    return _with_width(hashes, shingle)
 
 
 def _seed_rows(docs: DataFrame) -> DataFrame:
-    schema = pa.schema([("seed", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("seed", pa.int64()), ("place", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                found, places = seeds(words_of(text.as_py()))
+                found, places = np.unique(seeds(words_of(text.as_py())), return_index=True)
                 if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), doc_id.as_py())), pa.array(places)], schema=schema)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id.as_py())), pa.array(found), pa.array(places)], schema=schema)
 
-    return docs.mapInArrow(run, "seed long, doc_id long, place long")
+    return docs.mapInArrow(run, "doc_id long, seed long, place long")
 
 
 def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair every seed with its first occurrence; rows come in order of seed and document, a batch at a time."""
-    last = None
+    """Pair every place of a seed that several documents hold with its first one, and leave out other seeds.
+
+    Rows come in order of seed, document and place. Of the last seed of a batch, the first row is kept for the
+    next batch, or all rows while they are of a single document.
+    """
+    held, known = [np.empty(0, np.int64)] * 3, False
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = [c.to_numpy() for c in batch.columns]
-        if last is not None:
-            rows = [np.r_[x, c] for x, c in zip(last, rows)]
-        fresh = np.r_[True, rows[0][1:] != rows[0][:-1]]
-        leader = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-        last = [c[leader[-1]] for c in rows]
-        later = np.flatnonzero(~fresh)
-        columns = (rows[1][later], rows[1][leader[later]], rows[2][later], rows[2][leader[later]])
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "source_id", "place", "source_place"])
-
-
-def segments(place: np.ndarray, source: np.ndarray, shingle: int = SHINGLE_WORDS, run: int = RUN) -> list[Match]:
-    """Seed matches in order of place, joined to (place, source place, words) where they follow each other evenly."""
-    even = (np.diff(place) == np.diff(source)) & (np.diff(place) <= run)
-    first = np.flatnonzero(np.r_[True, ~even])
+        doc, seed, place = rows = [np.r_[x, c.to_numpy()] for x, c in zip(held, batch.columns)]
+        starts = np.flatnonzero(np.r_[True, seed[1:] != seed[:-1]])
+        sizes = np.diff(np.r_[starts, len(seed)])
+        leader = np.repeat(starts, sizes)
+        shared = np.logical_or.reduceat(doc != doc[leader], starts)
+        shared[0] |= known
+        keep = np.repeat(shared, sizes)
+        keep[0] &= not known
+        known = bool(shared[-1])
+        held = [c[starts[-1] : starts[-1] + 1 if known else None] for c in rows]
+        words = seed[keep] & ((1 << WIDTH_BITS) - 1)
+        columns = (doc[keep], doc[leader[keep]], place[keep], place[leader[keep]], words)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "source_id", "place", "source_place", "words"])
+
+
+def _first_places(rows: DataFrame) -> DataFrame:
+    ordered = rows.repartition("seed").sortWithinPartitions("seed", "doc_id", "place")
+    return ordered.mapInArrow(_to_first, "doc_id long, source_id long, place long, source_place long, words long")
+
+
+def segments(place: np.ndarray, source: np.ndarray, words: np.ndarray) -> list[Match]:
+    """Matches of two documents, joined to (place, source place, words) where they overlap or touch evenly.
+
+    Text that repeats itself without a break matches one source place again and again; of such matches that
+    overlap, one is enough.
+    """
+    order = np.lexsort((place, source, words))
+    place, source, words = place[order], source[order], words[order]
+    again = (np.diff(source) == 0) & (np.diff(words) == 0) & (np.diff(place // words) == 0)
+    once = np.r_[True, ~again]
+    place, source, words = place[once], source[once], words[once]
+    order = np.lexsort((place, place - source))
+    place, source, words = place[order], source[order], words[order]
+    turn = np.r_[0, np.cumsum(np.diff(place - source) != 0)] * (int((place + words).max()) + 1)
+    ends = np.maximum.accumulate(turn + place + words)
+    first = np.flatnonzero(np.r_[True, turn[1:] + place[1:] > ends[:-1]])
     last = np.r_[first[1:] - 1, len(place) - 1]
-    return list(zip(place[first].tolist(), source[first].tolist(), (place[last] - place[first] + shingle).tolist()))
+    return list(zip(place[first].tolist(), source[first].tolist(), (ends[last] - turn[last] - place[first]).tolist()))
 
 
 class Fenwick:
@@ -190,7 +206,7 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_id", pa.int64()), ("source_id", pa.int64()), ("chain", item)])
     rest = None
     for batch in _ended(batches):
-        rows = [c.to_numpy() for c in batch.columns] if batch is not None else [np.empty(0, np.int64)] * 4
+        rows = [c.to_numpy() for c in batch.columns] if batch is not None else [np.empty(0, np.int64)] * 5
         if rest is not None:
             rows = [np.r_[x, c] for x, c in zip(rest, rows)]
         if not len(rows[0]):
@@ -200,10 +216,14 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch is not None:
             rest = [c[starts[-1] :] for c in rows]
             starts, stops = starts[:-1], stops[:-1]
+        if len(starts):
+            ends = np.maximum.reduceat((rows[2] + rows[4])[: stops[-1]], starts)
+            wide = ends - rows[2][starts] >= least
+            starts, stops = starts[wide], stops[wide]
         found = [
             (int(rows[0][a]), int(rows[1][a]), [list(m) for m in chain])
             for a, b in zip(starts, stops)
-            for chain in chains(segments(rows[2][a:b], rows[3][a:b]))
+            for chain in chains(segments(*(c[a:b] for c in rows[2:])))
             if chain[-1][0] + chain[-1][2] - chain[0][0] >= least
         ]
         if found:
@@ -246,15 +266,13 @@ def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_passages(docs: DataFrame) -> DataFrame:
     """`doc_id, source_id, start, end, source_start, source_end, similarity`: passages taken up from earlier documents.
 
-    Places count words. Documents are compared through seeds: sampled shingles of five words, of which any run of ten
-    equal words holds one. Each seed is matched with the first document that has it, so a passage in many documents gives one
-    match for each of them and not one for every two. The matches of two documents are chained in order, and
-    chains are aligned word by word. Passages have 50 words or more and a similarity of 0.8 or more.
-    Texts that are NULL or shorter share nothing.
+    Places count words. Documents are compared through seeds, all their shingles of five words. Each seed is matched
+    with the first document that has it, so a passage in many documents gives one match for each of them and
+    not one for every two. The matches of two documents are chained in order, and chains are aligned word by word.
+    Passages have 50 words or more and a similarity of 0.8 or more. Texts that are NULL or shorter share nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = _seed_rows(docs).repartition("seed").sortWithinPartitions("seed", "doc_id", "place")
-    matches = ordered.mapInArrow(_to_first, "doc_id long, source_id long, place long, source_place long")
+    matches = _first_places(_seed_rows(docs)).where("doc_id <> source_id")
     pairs = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "place")
     chained = stored(pairs.mapInArrow(_chain_rows, "doc_id long, source_id long, chain array<array<long>>"))
     sources = docs.withColumnsRenamed({"doc_id": "source_id", "text": "source_text"})

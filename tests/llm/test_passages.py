@@ -50,3 +50,17 @@ def test_best_chain_equals_brute_force():
         found = chains(matches)
         assert abs(value(found[0]) - max(scores)) < 1e-9
         assert sorted(m for chain in found for m in chain) == matches
+
+
+def test_short_passages_with_words_changed_at_random(spark):
+    """Made-up passages of 50 to 80 words, each copied with 10 to 18% of its words changed."""
+    rng = random.Random(11)
+    texts = []
+    for k in range(200):
+        words = sentence(rng, rng.randint(50, 80)).split()
+        texts.append(" ".join(words))
+        for i in rng.sample(range(1, len(words) - 1), round(len(words) * rng.uniform(0.1, 0.18))):
+            words[i] = f"changed{k}x{i}"
+        texts.append(" ".join(words))
+    found = {(r.doc_id, r.source_id) for r in shared_passages(documents(spark, texts)).collect()}
+    assert found <= {(i + 1, i) for i in range(0, 400, 2)} and len(found) >= 170
