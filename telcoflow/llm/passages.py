@@ -15,6 +15,8 @@ from telcoflow.llm.common import read_table, stored
 
 SHINGLE_WORDS = 5
 MIN_WORDS, MIN_SIMILARITY = 50, 0.8
+#: Runs of so many neighbouring shared seeds are matched as a whole too; the longest hold MIN_WORDS words.
+RUNS = (4, 8, 16, MIN_WORDS - SHINGLE_WORDS + 1)
 #: The low bits of a hash tell how many words it covers. The 48 bits above them compress well in shuffles.
 WIDTH_BITS = 16
 #: Words beyond a chain's ends into which a passage may extend.
@@ -29,6 +31,20 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = (a * np.uint64(0x9E3779B97F4A7C15)) ^ (b + (a >> np.uint64(29)))
+    return mixed * np.uint64(0xBF58476D1CE4E5B9) ^ (mixed >> np.uint64(32))
+
+
 def _with_width(hashes: np.ndarray, words: int) -> np.ndarray:
     return (hashes >> np.uint64(WIDTH_BITS) << np.uint64(WIDTH_BITS) | np.uint64(words)).view(np.int64)
 
@@ -58,6 +74,32 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, seed long, place long")
 
 
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the runs of neighbouring seeds; rows come in order of document and place.
+
+    A seed is known by its first occurrence. Where those of a whole run follow each other in one document, that
+    document is also the first to hold the run, which the seeds tell already; such runs are left out.
+    """
+    rest = [np.empty(0, np.int64)] * 4
+    for batch in batches:
+        carried = len(rest[0])
+        doc, place, source, source_place = rows = [np.r_[x, c.to_numpy()] for x, c in zip(rest, batch.columns)]
+        seed = _mix(source.view(np.uint64), source_place.view(np.uint64))
+        breaks = np.r_[0, np.cumsum((np.diff(source) != 0) | (np.diff(source_place) != 1))]
+        for run in RUNS:
+            starts = max(len(seed) - run + 1, 0)
+            if not starts:
+                continue
+            whole = (doc[run - 1 :] == doc[:starts]) & (place[run - 1 :] - place[:starts] == run - 1)
+            whole &= breaks[run - 1 :] != breaks[:starts]
+            whole[: max(carried - run + 1, 0)] = False
+            at = np.flatnonzero(whole)
+            if len(at):
+                found = _with_width(_slide(seed, run, _mix)[at], run + SHINGLE_WORDS - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(found), pa.array(place[at])], ["doc_id", "seed", "place"])
+        rest = [c[-(max(RUNS) - 1) :] for c in rows]
+
+
 def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair every place of a seed that several documents hold with its first one, and leave out other seeds.
 
@@ -268,11 +310,15 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     Places count words. Documents are compared through seeds, all their shingles of five words. Each seed is matched
     with the first document that has it, so a passage in many documents gives one match for each of them and
-    not one for every two. The matches of two documents are chained in order, and chains are aligned word by word.
+    not one for every two. The parts of a passage may each have an earlier owner, so runs of neighbouring seeds are
+    matched with the first document that has the whole run. The matches of two documents are chained in order, and chains are aligned word by word.
     Passages have 50 words or more and a similarity of 0.8 or more. Texts that are NULL or shorter share nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    matches = _first_places(_seed_rows(docs)).where("doc_id <> source_id")
+    shared = stored(_first_places(_seed_rows(docs)))
+    ordered = shared.select("doc_id", "place", "source_id", "source_place").repartition("doc_id").sortWithinPartitions("doc_id", "place")
+    runs = _first_places(ordered.mapInArrow(_run_rows, "doc_id long, seed long, place long"))
+    matches = shared.union(runs).where("doc_id <> source_id")
     pairs = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "place")
     chained = stored(pairs.mapInArrow(_chain_rows, "doc_id long, source_id long, chain array<array<long>>"))
     sources = docs.withColumnsRenamed({"doc_id": "source_id", "text": "source_text"})

@@ -52,6 +52,15 @@ def test_best_chain_equals_brute_force():
         assert sorted(m for chain in found for m in chain) == matches
 
 
+def test_passage_whose_parts_have_earlier_owners(spark):
+    """Made-up sentences of 30 words that stand alone first and together in two later documents."""
+    rng = random.Random(9)
+    one, two = sentence(rng, 30), sentence(rng, 30)
+    joint = " ".join(one.split()[-12:] + two.split()[:12])
+    found = shared_passages(documents(spark, [one, two, joint, f"{one} {two}", f"{one} {two}"])).collect()
+    assert {(r.doc_id, r.source_id, r.start, r.end) for r in found} == {(4, 3, 0, 60)}
+
+
 def test_short_passages_with_words_changed_at_random(spark):
     """Made-up passages of 50 to 80 words, each copied with 10 to 18% of its words changed."""
     rng = random.Random(11)
