@@ -67,9 +67,9 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                found, places = np.unique(seeds(words_of(text.as_py())), return_index=True)
+                found = seeds(words_of(text.as_py()))
                 if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id.as_py())), pa.array(found), pa.array(places)], schema=schema)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id.as_py())), pa.array(found), pa.array(np.arange(len(found)))], schema=schema)
 
     return docs.mapInArrow(run, "doc_id long, seed long, place long")
 
@@ -311,7 +311,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     Places count words. Documents are compared through seeds, all their shingles of five words. Each seed is matched
     with the first document that has it, so a passage in many documents gives one match for each of them and
     not one for every two. The parts of a passage may each have an earlier owner, so runs of neighbouring seeds are
-    matched with the first document that has the whole run. The matches of two documents are chained in order, and chains are aligned word by word.
+    matched with the first document that has the whole run. A passage that a document holds several times is
+    found at each place. The matches of two documents are chained in order, and chains are aligned word by word.
     Passages have 50 words or more and a similarity of 0.8 or more. Texts that are NULL or shorter share nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -61,6 +61,14 @@ def test_passage_whose_parts_have_earlier_owners(spark):
     assert {(r.doc_id, r.source_id, r.start, r.end) for r in found} == {(4, 3, 0, 60)}
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    rng = random.Random(10)
+    passage = sentence(rng, 60)
+    later = " ".join([sentence(rng, 100), passage, sentence(rng, 740), passage, sentence(rng, 20)])
+    found = shared_passages(documents(spark, [passage, later])).collect()
+    assert sorted((r.doc_id, r.start, r.end) for r in found) == [(1, 100, 160), (1, 900, 960)]
+
+
 def test_short_passages_with_words_changed_at_random(spark):
     """Made-up passages of 50 to 80 words, each copied with 10 to 18% of its words changed."""
     rng = random.Random(11)
