@@ -13,6 +13,8 @@ SPACE = " \t\n\x0b\x0c\r"
 SPACES = r"[\x20\x09-\x0D]+"
 #: Candidate cutoffs of every share, from lenient to strict.
 CUTOFFS = (0.8, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03, 0.02, 0.01, 0.005)
+#: Where rules are tested together, each enters after so many steps: good texts have capitals and repeats, but few symbols.
+ENTRY = {"symbols": 0, "bangs": 0, "upper": 9, "repeats": 9, "dup_lines": 9}
 
 
 def _repeat_words(words: Column, window: int) -> Column:
@@ -98,6 +100,30 @@ def _log_binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.aggregate(steps, F.struct(first.alias("term"), first.alias("total")), add, lambda a: a["total"])
 
 
+def _joint_cutoffs(labelled: DataFrame, strata: DataFrame, risk: float, confidence: float) -> DataFrame:
+    """`stratum, rule, cutoff` from one nested sequence of cutoffs for all rules, for strata too small to test each rule.
+
+    Whether a stratum is too small depends on its number of documents alone, so the choice needs no correction.
+    """
+    shares, grid, steps = _shares(), F.array(*map(F.lit, CUTOFFS)), len(CUTOFFS) + max(ENTRY.values())
+
+    def first_loss(name: str) -> Column:
+        kept = F.size(F.filter(grid, lambda g: shares[name] <= g))
+        return F.when(kept < len(CUTOFFS), kept + ENTRY[name]).otherwise(steps)
+
+    counts = labelled.select("stratum", F.least(*map(first_loss, shares)).alias("first")).groupBy("stratum", "first").agg(F.count("*").alias("n"))
+    tested = counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("step")).groupBy("stratum", "step").agg(
+        F.sum("n").alias("good"), F.sum(F.when(F.col("first") <= F.col("step"), F.col("n")).otherwise(0)).alias("lost")
+    )
+    level = F.log((1 - confidence) / F.col("strata"))
+    small = F.col("good") * math.log1p(-risk / len(shares)) > level - math.log(len(shares))
+    tail = F.when(F.col("lost") < F.col("good") * risk, _log_binomial_tail(F.col("lost"), F.col("good"), risk))
+    last = tested.join(F.broadcast(strata)).where(small & (tail <= level)).groupBy("stratum").agg(F.max("step").alias("step"))
+    at = F.array(*(F.struct(F.lit(name).alias("rule"), (F.col("step") - entry).alias("at")) for name, entry in ENTRY.items()))
+    rules = last.select("stratum", F.explode(at).alias("r")).where("r.at >= 0")
+    return rules.select("stratum", "r.rule", F.get(grid, F.least("r.at", F.lit(len(CUTOFFS) - 1))).alias("cutoff"))
+
+
 def controlled_cutoffs(labelled: DataFrame, risk: float = 0.02, confidence: float = 0.95) -> DataFrame:
     """`stratum, rule, cutoff`: the strictest cutoffs proven to reject few good documents.
 
@@ -107,7 +133,7 @@ def controlled_cutoffs(labelled: DataFrame, risk: float = 0.02, confidence: floa
     be too unlikely at the allowed rate (exact binomial tail). Error probability is divided by the
     number of strata and rules (Bonferroni); the cutoffs of one rule are tested from lenient to strict and end
     at the first failure, which needs no further correction. A stratum with too few labelled documents
-    passes no test and gets no cutoff.
+    to pass so has all rules tested together, against the whole risk. Where even that can't pass, there is no cutoff.
     """
     shares, grid = _shares(), F.array(*map(F.lit, CUTOFFS))
     rules = F.array(*(F.struct(F.lit(name).alias("rule"), value.alias("value")) for name, value in shares.items()))
@@ -125,7 +151,8 @@ def controlled_cutoffs(labelled: DataFrame, risk: float = 0.02, confidence: floa
     tail = F.when(likely, _log_binomial_tail(F.col("lost"), F.col("good"), rate))
     level = F.log((1 - confidence) / (F.col("strata") * len(shares)))
     passing = tested.join(F.broadcast(strata)).where(tail <= level)
-    return passing.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    alone = passing.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    return alone.union(_joint_cutoffs(labelled, strata, risk, confidence))
 
 
 def apply_rules(statistics: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -46,6 +46,15 @@ def test_cutoffs_are_the_strictest_that_the_exact_tail_allows(spark):
     assert strict[("a", "symbols")] == pytest.approx(0.1) and strict[("a", "bangs")] == 0.005
 
 
+def test_small_strata_have_their_rules_tested_together(spark):
+    """Made-up counts: 300 good documents a language, in 'b' two of them with many symbols."""
+    labelled = statistics(spark, [(s, 110 if s == "b" and i < 2 else 0) for s in "abcd" for i in range(300)])
+    found = {(r.stratum, r.rule): r.cutoff for r in controlled_cutoffs(labelled).collect()}
+    assert 0.98**300 <= 0.05 / 4 < 0.98**300 + 300 * 0.02 * 0.98**299
+    assert {found[s, r] for s in "acd" for r in ("symbols", "bangs", "upper", "repeats", "dup_lines")} == {0.005}
+    assert {r: c for (s, r), c in found.items() if s == "b"} == {"symbols": 0.12, "bangs": 0.12}
+
+
 def test_rules_apply_by_stratum(spark):
     rows = statistics(spark, [("a", 300), ("a", 100), ("b", 300)])
     cutoffs = spark.createDataFrame([("a", "symbols", 0.2)], "stratum string, rule string, cutoff double")
