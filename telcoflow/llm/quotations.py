@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telcoflow.llm.common import durable
+from telcoflow.llm.common import durable, let
 
 QUOTE_MARKS = r"^(?:[ \t]*>)+ ?"
+#: Numbers of neighbouring lines that are looked up as a whole.
+RUNS = (1, 2, 4, 8)
 
 
 def _level(line: Column) -> Column:
@@ -21,18 +23,35 @@ def _digest(line: Column) -> Column:
     return F.when(words != "", F.xxhash64(words))
 
 
+def _runs(text: Column) -> Column:
+    """`level, place, width, digest` of all runs of neighbouring lines of one quote level; lines without words are left out."""
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(_level(line).alias("level"), i.alias("i"), _digest(line).alias("digest")))
+    ordered = F.sort_array(F.filter(lines, lambda line: line["digest"].isNotNull()))
+
+    def of_width(lines: Column, width: int) -> Column:
+        def run(line: Column, i: Column) -> Column:
+            digest = F.xxhash64(F.lit(width), *(F.get(lines, i + k)["digest"] for k in range(width)))
+            whole = F.get(lines, i + width - 1)["level"] == line["level"]
+            return F.when(whole, F.struct(line["level"].alias("level"), i.alias("place"), F.lit(width).alias("width"), digest.alias("digest")))
+
+        return F.array_compact(F.transform(lines, run))
+
+    return let(ordered, lambda lines: F.concat(*(of_width(lines, width) for width in RUNS)))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """`conv_id, turn, level, source_turn, lines`: the earlier messages that each quote level was taken from.
 
-    A quoted line belongs to the first message of the conversation that holds it as its own text. `lines` counts
-    the lines found there.
+    A quoted line belongs to the latest earlier message of the conversation that holds it as its own text, together
+    with as many of its neighbours as any does. `lines` counts the lines found there.
     """
-    lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("conv_id", "turn", _level(F.col("line")).alias("level"), _digest(F.col("line")).alias("digest")).where("digest is not null")
-    own = lines.where("level = 0").groupBy("conv_id", "digest").agg(F.min("turn").alias("source_turn"))
-    quoted = lines.where("level > 0").groupBy("conv_id", "turn", "level", "digest").agg(F.count("*").alias("n"))
-    found = quoted.join(own, ["conv_id", "digest"]).where("source_turn < turn")
-    return found.groupBy("conv_id", "turn", "level", "source_turn").agg(F.sum("n").alias("lines"))
+    runs = messages.where("turn is not null").select("conv_id", "turn", F.xxhash64("text").alias("message"), F.explode(_runs(F.col("text"))).alias("run"))
+    before = Window.partitionBy("conv_id", "run.digest").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    source = F.max(F.when(F.col("run.level") == 0, F.col("turn"))).over(before)
+    found = runs.select("conv_id", "turn", "message", "run.*", source.alias("source_turn")).where("level > 0 and source_turn is not null")
+    lines = found.withColumn("line", F.explode(F.sequence("place", F.col("place") + F.col("width") - 1)))
+    best = lines.groupBy("conv_id", "turn", "message", "level", "line").agg(F.max(F.struct("width", "source_turn"))["source_turn"].alias("source_turn"))
+    return best.groupBy("conv_id", "turn", "level", "source_turn").agg(F.count("*").alias("lines"))
 
 
 def _depths(parents: DataFrame) -> DataFrame:

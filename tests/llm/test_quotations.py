@@ -38,3 +38,9 @@ def test_long_chain_and_empty_table(spark):
     found = build_conversations(spark.createDataFrame(chain, SCHEMA))
     assert [(r.turn, r.depth, r.root_turn) for r in found.collect()] == [(i, i, 0) for i in range(70)]
     assert build_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeated_lines_are_linked_to_the_message_quoted(spark):
+    mails = [(1, 0, "a", "Yes.\nRoom 4."), (1, 1, "b", "No."), (1, 4, "b", "Yes."), (1, 5, "a", "> Yes.\nGood."), (1, 6, "c", "> Yes.\n> Room 4.\nWhere?")]
+    found = build_conversations(spark.createDataFrame(mails, SCHEMA)).collect()
+    assert {r.turn: r.parent_turn for r in found} == {0: None, 1: None, 4: None, 5: 4, 6: 0}
