@@ -23,6 +23,8 @@ MAX_GRAMS = 600_000
 #: Texts are scored in slices of about this many characters, and word scores kept for this many words.
 SLICE_CHARS, KEPT_WORDS = 2_000_000, 400_000
 UNKNOWN = "und"
+#: Rejection starts so many interquartile ranges above the median entropy of a band with at least MIN_TEXTS texts.
+SPREADS, MIN_TEXTS, BANDS = 3, 10, 32
 
 
 def _grams(words: Counter, order: int) -> Counter:
@@ -97,7 +99,7 @@ class LanguageModels:
     floor: float
     logs: dict[int, SortedTable]
     backoffs: dict[int, SortedTable]
-    limits: dict[tuple[str, int], float] = field(default_factory=dict)
+    limits: dict[str, list[float]] = field(default_factory=dict)
     seen: dict[str, int] = field(default_factory=dict)
     scores: list[np.ndarray] = field(default_factory=list)
 
@@ -216,11 +218,32 @@ def score_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), lettered.alias("text")).mapInArrow(run, schema)
 
 
+def _limits(rows: list, languages: list[str], slack: float) -> dict[str, list[float]]:
+    """Greatest accepted entropy by language and length band, from `lang_pred, band, quartiles, n`.
+
+    A band with too few texts takes the nearest one that has enough. The spread of a mean over characters grows as
+    texts get shorter, so it is widened for shorter bands. A language without such bands takes the loosest limits.
+    """
+    known: dict[str, dict[int, tuple[float, float]]] = {}
+    for lang, band, (low, middle, high), n in rows:
+        if n >= MIN_TEXTS:
+            known.setdefault(lang, {})[band] = middle, high - low
+
+    def limit(bands: dict[int, tuple[float, float]], band: int) -> float:
+        near = min(bands, key=lambda b: abs(b - band))
+        middle, spread = bands[near]
+        return middle + SPREADS * spread * 2 ** (max(near - band, 0) / 2) + slack
+
+    found = {lang: [limit(bands, band) for band in range(BANDS)] for lang, bands in known.items()}
+    loosest = [max(x) for x in zip(*found.values())] or [float("inf")] * BANDS
+    return {lang: found.get(lang, loosest) for lang in languages}
+
+
 def learn_languages(docs: DataFrame, slack: float = 0.1) -> LanguageModels | None:
     """Fit the models on documents with `lang`, and calibrate rejection; None if no document has a language.
 
-    One document in four is kept out of the counts. For each language and length band, `limits` holds the worst
-    cross-entropy among those that carry this language, plus `slack`.
+    One document in four is kept out of the counts. For each language and length band, `limits` lies well above
+    the usual cross-entropy of these, by quartiles, so that single mislabelled texts don't move it.
     """
     spare = fold(F.col("doc_id"), 4) == 0
     counts = gram_counts(docs.where(~spare))
@@ -231,22 +254,23 @@ def learn_languages(docs: DataFrame, slack: float = 0.1) -> LanguageModels | Non
         return None
     models = LanguageModels.fit(table)
     held = docs.where(spare).where("lang is not null").select("doc_id", "text")
-    worst = score_languages(held, models).where("entropy is not null").groupBy("lang_pred", "band").agg(F.max("entropy"))
-    models.limits = {(lang, band): limit + slack for lang, band, limit in worst.collect()}  # a row per language and band
+    quartiles = F.percentile_approx("entropy", [0.25, 0.5, 0.75])
+    usual = score_languages(held, models).where("entropy is not null").groupBy("lang_pred", "band").agg(quartiles, F.count("*"))
+    models.limits = _limits(usual.collect(), models.languages, slack)  # a row per language and band
     return models
 
 
 def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
     """`doc_id, lang_pred, score, accepted` of every row of `docs`, learned from `training`.
 
-    `accepted` is false for texts without letters and for texts that fit their best language worse than every
-    calibration text of similar length did. Length bands without calibration texts reject nothing.
+    `accepted` is false for texts without letters and for texts that fit their best language much worse
+    than calibration texts of similar length do.
     """
     models = learn_languages(training)
     if models is None:
         return docs.select(F.col("doc_id").cast("long"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
-    limits = [F.when((F.col("lang_pred") == lang) & (F.col("band") == band), limit) for (lang, band), limit in sorted(models.limits.items())]
-    accepted = F.col("entropy").isNotNull() & (F.col("entropy") <= F.coalesce(*limits, F.lit(float("inf"))))
+    limits = [F.when(F.col("lang_pred") == lang, F.get(F.lit(limits), F.col("band"))) for lang, limits in models.limits.items()]
+    accepted = F.col("entropy").isNotNull() & (F.col("entropy") <= F.coalesce(*limits))
     return score_languages(docs, models).select("doc_id", "lang_pred", "score", accepted.alias("accepted"))
 
 

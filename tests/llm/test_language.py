@@ -1,5 +1,6 @@
 import random
 from itertools import product
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -46,3 +47,18 @@ def test_without_languages_everything_is_undetermined(spark):
     docs = documents(spark, ["some text", None], {0: None, 1: None})
     assert {(r.lang_pred, r.accepted) for r in identify_languages(docs, docs).collect()} == {("und", False)}
     assert identify_languages(docs.where("doc_id < 0"), docs).count() == 0
+
+
+def test_mislabelled_texts_do_not_switch_rejection_off(spark):
+    """Made-up texts in another script that carry 'en', among those that calibrate, and a very long one."""
+    rng = random.Random(5)
+    langs = {i: ("en", "de", "fr")[i % 3] for i in range(900)}
+    texts = [sentence(rng, rng.randint(5, 60), langs[i]) for i in range(900)]
+    wrong = [i for i in range(900) if crc32(str(i).encode()) % 4 == 0][:6]
+    for i in wrong:
+        texts[i], langs[i] = "кириллица это совсем другое письмо и язык " * 5, "en"
+    docs = documents(spark, texts, langs)
+    long = documents(spark, ["кириллица это совсем другое письмо " * 5000]).selectExpr("doc_id + 1000 as doc_id", "text", "lang", "source", "n_chars", "n")
+    found = {r.doc_id: r.accepted for r in identify_languages(docs.union(long), docs).collect()}
+    assert not any(found[i] for i in [*wrong, 1000])
+    assert np.mean([found[i] for i in range(900) if i not in wrong]) > 0.98
