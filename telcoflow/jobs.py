@@ -42,7 +42,7 @@ from telcoflow.operators.products import (
 )
 from telcoflow.operators.quality import gate_sentinel
 from telcoflow.operators.union import union_all
-from telcoflow.plans import behaviour, catalogue, monthly, payment, recharge, reports, usage
+from telcoflow.plans import as_of, behaviour, catalogue, daily_duplicates, monthly, payment, recharge, reports, usage
 from telcoflow.plans.inputs import Inputs
 from telcoflow.session import apply_scale_settings, work_folder
 from telcoflow.sources.delimited import read_delimited, write_delimited
@@ -243,20 +243,25 @@ def payment_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return payment.payment_dispositions(payment_run(spark, folder))
 
 
+def all_runs(spark: SparkSession, inputs: Inputs) -> list[FolderSink]:
+    """The usage, recharge and payment pipelines over ``inputs``, each in a new folder of its own."""
+    apply_scale_settings(spark)
+    runs = []
+    for feed, run in (("usage", usage.usage_daily_run), ("recharge", recharge.recharge_daily_run), ("payment", payment.payment_daily_run)):
+        runs.append(_sink(spark, feed))
+        run(inputs, CFG, runs[-1])
+    return runs
+
+
 def daily_runs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Run all three pipelines on ``inputs``; returns what became of every feed line."""
-    apply_scale_settings(spark)
-    runs = [
-        ("usage", usage.usage_daily_run, usage.usage_dispositions),
-        ("recharge", recharge.recharge_daily_run, recharge.recharge_dispositions),
-        ("payment", payment.payment_daily_run, payment.payment_dispositions),
-    ]
-    parts = []
-    for feed, run, dispositions in runs:
-        sink = _sink(spark, feed)
-        run(inputs, CFG, sink)
-        parts.append(dispositions(sink).select(F.lit(feed).alias("feed"), "file_name", F.col("line_no").alias("line"), "disposition"))
-    return union_all(parts)
+    usage_sink, recharge_sink, payment_sink = all_runs(spark, inputs)
+    parts = {
+        "usage": usage.usage_dispositions(usage_sink),
+        "recharge": recharge.recharge_dispositions(recharge_sink),
+        "payment": payment.payment_dispositions(payment_sink),
+    }
+    return union_all([d.select(F.lit(feed).alias("feed"), "file_name", F.col("line_no").alias("line"), "disposition") for feed, d in parts.items()])
 
 
 def reconcile_run_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -775,10 +780,14 @@ def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
 REPLAY_DAYS = [datetime.datetime(2026, 12, day) for day in (1, 2, 3)]
 
 
+def _subscriber_updates(spark: SparkSession, folder: str, inp: Inputs) -> DataFrame:
+    return read_parquet_declared(spark, f"{folder.rstrip('/')}/subscriber_updates.parquet", inp.subscribers.columns)
+
+
 def reject_replay_changed_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected usage tried again after each day's subscriber updates, promoted once its subscriber is known."""
     inp = _inputs(spark, folder)
-    updates = read_parquet_declared(spark, f"{folder.rstrip('/')}/subscriber_updates.parquet", inp.subscribers.columns)
+    updates = _subscriber_updates(spark, folder, inp)
 
     def subscribers_at(day: datetime.datetime) -> DataFrame:
         return inp.subscribers.unionByName(updates.filter(F.col("trx_date") <= day.strftime("%Y-%m-%d")))
@@ -787,7 +796,18 @@ def reject_replay_changed_dimensions(spark: SparkSession, folder: str) -> DataFr
     return out.select(*KEY, "status_data", "retry_count", F.to_date("retry_ts").alias("retry_date"), "subs_id")
 
 
+def usage_dimensions_as_of_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage with the subscriber, cell and product in force on the day of the event."""
+    inp = _inputs(spark, folder)
+    return as_of.usage_as_of_event(inp.usage, inp.subscribers.unionByName(_subscriber_updates(spark, folder, inp)), inp.cells, inp.products)
+
+
+def usage_duplicates_across_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day's usage files as a run of its own, with copies found among all earlier days."""
+    sink = _sink(spark, "usage-days")
+    return daily_duplicates.mark_days(_inputs(spark, folder).usage, sink)
+
+
 def publish_runs_to_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Run all three pipelines and publish their results as catalogue tables; returns each table's width and rows."""
-    runs = [usage_run(spark, folder), recharge_run(spark, folder), payment_run(spark, folder)]
-    return catalogue.publish_runs(runs, _run_database(spark, "telcoflow_published"))
+    return catalogue.publish_runs(all_runs(spark, _inputs(spark, folder)), _run_database(spark, "telcoflow_published"))

@@ -65,7 +65,7 @@ USAGE_KEY = [
 ]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal keys where NULL equals NULL; the right side's key columns are dropped."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
@@ -84,7 +84,7 @@ def group_first(df: DataFrame, key: Sequence[str], order: Sequence[str], name: s
     value = F.struct(*[F.col(c).alias(c) for c in order])
     agg_value = value if eligible is None else F.when(eligible, value)
     firsts = df.groupBy(*key).agg(F.min(agg_value).alias(name))
-    return _null_safe_join(df, firsts, key)
+    return null_safe_join(df, firsts, key)
 
 
 def rank_in_group(
@@ -120,7 +120,7 @@ def rank_in_group(
             {f"first_{c}": F.first(F.col(file_col if c == file_col else f"_lo_{c}")).over(whole) for c in first_cols}
         )
     offsets = offsets.drop("_n", *[f"_lo_{c}" for c in first_cols if c != file_col])
-    joined = _null_safe_join(blocked, offsets, [*key, file_col, "_blk"], "inner")
+    joined = null_safe_join(blocked, offsets, [*key, file_col, "_blk"], "inner")
     inside = Window.partitionBy(*key, file_col, "_blk").orderBy(id_col)
     return joined.withColumn(rank_col, (F.col("_start") + F.row_number().over(inside)).cast("bigint")).drop("_blk", "_start")
 

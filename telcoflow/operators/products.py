@@ -25,16 +25,27 @@ def usage_candidates(products: DataFrame) -> DataFrame:
     the latest ``updated_date``, then the least ``l4_name``.  One scan tags
     each product row with every route it serves.
     """
+    tagged = by_route(products).select("route", "rkey", "updated_date", *_LABELS)
+    return latest_per_key(tagged, ["route", "rkey"], newest=["updated_date"], then=["l4_name"])
+
+
+def by_route(products: DataFrame) -> DataFrame:
+    """Product rows with every usage service route that they can serve as ``route``."""
     st = F.col("service_type")
     routes = F.array(
         F.when(F.col("mapping_key_type").isNull(), F.lit("1_")),
         F.when(st == "5_", F.lit("5_")),
         F.when(st.isin("2_", "3_") & F.col("product_name").isNotNull(), st),
     )
-    tagged = products.select(
-        F.explode(F.filter(routes, lambda r: r.isNotNull())).alias("route"), "rkey", "updated_date", *_LABELS
-    )
-    return latest_per_key(tagged, ["route", "rkey"], newest=["updated_date"], then=["l4_name"])
+    return products.select(F.explode(F.filter(routes, lambda r: r.isNotNull())).alias("route"), "*")
+
+
+def usage_keys(offer: str = "offer_id") -> list[Column]:
+    """Product keys of a usage row in the order in which they are tried; NULL where the service has none."""
+    route = service_prefix("service_filter")
+    cascade = route.isin("2_", "3_")
+    first = F.when(route == "1_", F.col(offer)).when(route == "5_", F.col("vas_code")).when(cascade, F.col("b_party"))
+    return [first, F.when(cascade, F.col(offer)), F.when(cascade, F.col("service_filter"))]
 
 
 def usage_products(df: DataFrame, products: DataFrame, offer: str = "offer_id") -> DataFrame:
@@ -49,15 +60,9 @@ def usage_products(df: DataFrame, products: DataFrame, offer: str = "offer_id")
     cand = usage_candidates(products)
     route = service_prefix("service_filter")
     cascade = route.isin("2_", "3_")
-    first = (
-        F.when(route == "1_", F.col(offer))
-        .when(route == "5_", F.col("vas_code"))
-        .when(cascade, F.col("b_party"))
-    )
-    keys = [first, F.when(cascade, F.col(offer)), F.when(cascade, F.col("service_filter"))]
     out = df.withColumn("product_route", route)
     names = ["_p1", "_p2", "_p3"]
-    for k, n in zip(keys, names):
+    for k, n in zip(usage_keys(offer), names):
         out = attach(out, cand, [k, F.col("product_route")], ["rkey", "route"], _LABELS, n)
     hit = F.coalesce(*[F.col(n) for n in names])
     matched_on = (

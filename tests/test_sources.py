@@ -104,6 +104,54 @@ def test_sinks_write_and_read(spark):
     assert catalog.read("t").count() == 1
 
 
+def failing(df):
+    """Made to fail while it is written, after its first rows."""
+    return df.union(df.select(*(F.raise_error(F.lit("made to fail")).cast(f.dataType).alias(f.name) for f in df.schema)))
+
+
+def test_failed_writes_leave_the_old_rows(spark):
+    old, new = spark.createDataFrame([("a", 1)], "v string, n int"), spark.createDataFrame([("b", 2), ("c", 3)], "v string, n int")
+    for sink in (FolderSink(spark, scratch()), CatalogSink(spark, "telcoflow_test_failing", f"{scratch()}/db")):
+        sink.write("t", old)
+        with pytest.raises(Exception, match="made to fail"):
+            sink.write("t", failing(new))
+        assert [tuple(r) for r in sink.read("t").collect()] == [("a", 1)]
+        sink.write("t", new)
+        assert sorted(r.v for r in sink.read("t").collect()) == ["b", "c"]
+
+
+def test_tables_are_released_together_or_not_at_all(spark):
+    sink = CatalogSink(spark, "telcoflow_test_release", f"{scratch()}/db")
+    first = spark.createDataFrame([(1,)], "n int")
+    sink.publish({"a": first, "b": first})
+    with pytest.raises(Exception, match="made to fail"):
+        sink.publish({"a": first.union(first), "b": failing(first)})
+    assert [sink.read(t).count() for t in "ab"] == [1, 1]
+    held = sink.read("a")
+    sink.publish({"a": first.union(first), "b": first.limit(0)})
+    assert [sink.read(t).count() for t in "ab"] == [2, 0]
+    assert held.count() in (1, 2)
+
+
+def test_refresh_with_other_columns_and_over_a_plain_table(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS telcoflow_test")
+    plain = f"telcoflow_test.plain_{os.path.basename(scratch()).replace('-', '_')}"
+    spark.createDataFrame([(1,)], "n int").write.saveAsTable(plain)
+    refresh_table(spark.createDataFrame([("a", "b")], "v string, w string"), plain)
+    assert spark.table(plain).collect() == [("a", "b")]
+    refresh_table(spark.createDataFrame([(2.5,)], "x double"), plain)
+    assert spark.table(plain).columns == ["x"] and spark.table(plain).count() == 1
+
+
+def test_readers_scan_the_current_release_only(spark):
+    sink = CatalogSink(spark, "telcoflow_test_pruning", f"{scratch()}/db")
+    for n in (1, 2, 3):
+        sink.write("t", spark.range(n * 10))
+    assert sink.read("t").count() == 30
+    plan = sink.read("t")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(catalogue_release" in plan and "(catalogue_release" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
 def test_overwrite_partitions_touches_only_written_days(spark):
     path = os.path.join(scratch(), "by_day")
     df = spark.createDataFrame([("2026-11-14", "a"), ("2026-11-15", "b"), (None, "c")], "d string, v string").withColumn(
