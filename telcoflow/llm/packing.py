@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,13 +17,18 @@ from telcoflow.llm.common import durable, read_table
 CAPACITY = 4096
 END_ID = 1
 #: Words whose ids a task remembers, words it encodes at once, and texts it holds before it hands rows on, in bytes.
-KEPT_WORDS, NEW_WORDS, SLICE_BYTES = 600_000, 20_000, 2_000_000
+KEPT_WORDS, NEW_WORDS, SLICE_BYTES = 600_000, 20_000, 4_000_000
 #: Items that one task packs, and free places below which a sequence counts as full.
 TASK_ITEMS, NEARLY_FULL = 50_000, 8
 
 
+def _strings(column: pa.Array) -> list[str]:
+    """The values of a column without NULLs, many times faster than one by one."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordIds:
-    """Token ids of words, as bytes, with the most recent words remembered.
+    """Token ids of words, as bytes, with lower-cased words remembered.
 
     New words made of letters are encoded together: each gives one token that ends a word, which marks where its ids
     stop. A punctuation mark after the letters has ids of its own. All other words are encoded one by one.
@@ -31,7 +36,7 @@ class WordIds:
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -39,69 +44,78 @@ class WordIds:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn_letters(self, words: list[bytes]) -> None:
-        for at in range(0, len(words), NEW_WORDS):
-            part = words[at : at + NEW_WORDS]
-            ids = self._encode(b" ".join(part).decode())
+    def _learn(self, words: list[str], letters: bool) -> None:
+        new = [w for w in words if w not in self.known]
+        for at in range(0, len(new) if letters else 0, NEW_WORDS):
+            part = new[at : at + NEW_WORDS]
+            ids = self._encode(" ".join(part))
             stops = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
             if len(stops) == len(part):  # else lower-casing has split a word
                 data = ids.tobytes()
                 self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *stops[:-1].tolist()], stops.tolist()))
+        self.known.update((w, self._encode(w).tobytes()) for w in new if w not in self.known)
 
-    def learn(self, words: set[bytes]) -> None:
+    def _of_distinct(self, words: pa.Array) -> list[bytes]:
+        """Ids of each word: those of its letters, then those of the mark behind them."""
         if len(self.known) > KEPT_WORDS:
-            self.known = {w: self.known[w] for w in words & self.known.keys()}
-        known, shared = self.known, []
-        for word in words - known.keys():
-            tail = word[-1:] if word[-1] in b".,;:!?" else b""
-            stem = word[: len(word) - len(tail)].lower()
-            if stem.decode().isalpha():
-                shared.append((word, stem, tail))
-        self._learn_letters(list({stem for _, stem, _ in shared} - known.keys()))
-        known.update((mark, self._encode(mark.decode()).tobytes()) for mark in {tail for _, _, tail in shared} - known.keys())
-        known.update((word, known[stem] + known[tail]) for word, stem, tail in shared if stem in known)
-        known.update((word, self._encode(word.decode()).tobytes()) for word in words - known.keys())
-
-
-@lru_cache(maxsize=1)
-def word_ids(tokenizer_file: str) -> WordIds:
-    """One tokenizer and its remembered words for all tasks of a Python worker."""
-    return WordIds(tokenizer_file)
+            self.known = {"": b""}
+        lower = pc.utf8_lower(words)
+        stems = pc.utf8_rtrim(lower, ".,;:!?")
+        marks = pc.subtract(pc.binary_length(words), pc.binary_length(stems))
+        # The capital dotted I is the one letter that becomes two characters, of which one is no letter.
+        plain = pc.and_(pc.and_(pc.utf8_is_alpha(stems), pc.less_equal(marks, 1)), pc.invert(pc.match_substring(words, "\u0130")))
+        plain = pc.and_(plain, pc.equal(pc.binary_length(lower), pc.binary_length(words)))
+        stems = pc.if_else(plain, stems, words)
+        tails = pc.if_else(pc.and_(plain, pc.equal(marks, 1)), pc.utf8_slice_codeunits(words, -1), "")
+        self._learn(_strings(stems.filter(plain).unique()), letters=True)
+        self._learn(_strings(stems.filter(pc.invert(plain))) + _strings(tails.unique()), letters=False)
+        known = self.known
+        return [known[stem] + known[tail] for stem, tail in zip(_strings(stems), _strings(tails))]
+
+    def of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words one after the other, and how many each word has; equal words are looked up once."""
+        coded = words.dictionary_encode()
+        ids = self._of_distinct(coded.dictionary)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        data, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
+        places = coded.indices.to_numpy()
+        counts = sizes[places]
+        shift = starts[places] - (np.cumsum(counts) - counts)
+        return data[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Neighbouring texts of about SLICE_BYTES together, or one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right")))
+        yield at, stop
+        at = stop
 
 
 def tokenise(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """`doc_id, piece, start, length, ids`: the token ids of each document, cut every `capacity` tokens.
 
     Ids are little-endian unsigned 32-bit numbers. Every document ends with id 1, so NULL and empty texts have one
-    token. The tokenizer must split at white space, as its words are encoded one by one and remembered.
+    token. The tokenizer must split at white space, as the distinct words of many texts are encoded at once. It is loaded for
+    each task and freed, with the words it remembers, when the task ends.
     """
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = word_ids(tokenizer_file)
-        end, step = np.array([END_ID], "<u4").tobytes(), 4 * capacity
-
-        def rows(part: list[tuple[int, list[bytes]]]) -> pa.RecordBatch:
-            ids_of.learn(set().union(*(words for _, words in part)))
-            known = ids_of.known
-            cut = []
-            for doc_id, words in part:
-                ids = b"".join([known[w] for w in words]) + end
-                cut += [(doc_id, k, k * capacity, len(x) // 4, x) for k in range(-(-len(ids) // step)) for x in [ids[k * step : (k + 1) * step]]]
-            columns = zip(*cut)
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-
-        schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
+        word_ids = WordIds(tokenizer_file)
         for batch in batches:
-            part, size = [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                data = (text.as_py() or "").encode()
-                part.append((doc_id.as_py(), data.split()))
-                size += len(data)
-                if size > SLICE_BYTES:
-                    yield rows(part)
-                    part, size = [], 0
-            if part:
-                yield rows(part)
+            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("")
+            for first, last in _slices(texts):
+                words = pc.ascii_split_whitespace(texts[first:last])
+                ids, counts = word_ids.of(words.flatten())
+                ends = np.r_[0, np.cumsum(counts)][words.offsets.to_numpy() - words.offsets[0].as_py()]
+                cut = []
+                for doc_id, a, b in zip(doc_ids[first:last], ends[:-1], ends[1:]):
+                    whole = np.r_[ids[a:b], np.uint32(END_ID)].astype("<u4")
+                    cut += [(doc_id, k, at, len(whole[at : at + capacity]), whole[at : at + capacity].tobytes()) for k, at in enumerate(range(0, len(whole), capacity))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*cut), schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 
