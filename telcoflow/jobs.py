@@ -784,18 +784,35 @@ def _subscriber_updates(spark: SparkSession, folder: str, inp: Inputs) -> DataFr
     return read_parquet_declared(spark, f"{folder.rstrip('/')}/subscriber_updates.parquet", inp.subscribers.columns)
 
 
-def reject_replay_changed_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected usage tried again after each day's subscriber updates, promoted once its subscriber is known."""
+def _replay_with_updates(spark: SparkSession, folder: str) -> tuple[FolderSink, DataFrame]:
+    """A usage run whose rejects were tried again after each day's subscriber updates, and what became of them."""
     inp = _inputs(spark, folder)
     updates = _subscriber_updates(spark, folder, inp)
 
     def subscribers_at(day: datetime.datetime) -> DataFrame:
         return inp.subscribers.unionByName(updates.filter(F.col("trx_date") <= day.strftime("%Y-%m-%d")))
 
-    out = usage.replay_rejects(inp, usage_run(spark, folder), REPLAY_DAYS, len(REPLAY_DAYS), subscribers_at)
+    sink = usage_run(spark, folder)
+    return sink, usage.replay_rejects(inp, sink, REPLAY_DAYS, len(REPLAY_DAYS), subscribers_at, CFG)
+
+
+def reject_replay_changed_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected usage tried again after each day's subscriber updates, promoted once its subscriber is known."""
+    _, out = _replay_with_updates(spark, folder)
     return out.select(*KEY, "status_data", "retry_count", F.to_date("retry_ts").alias("retry_date"), "subs_id")
 
 
+def usage_totals_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The usage totals and every correction that three replays booked."""
+    sink, _ = _replay_with_updates(spark, folder)
+    return sink.read("usage_ledger")
+
+
+def fee_mart_geography_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly transfer-fee revenue and payers at every level of the sales and administrative geography."""
+    return monthly.fee_levels(transfer_fee_mart(spark, folder))
+
+
 def usage_dimensions_as_of_event(spark: SparkSession, folder: str) -> DataFrame:
     """Usage with the subscriber, cell and product in force on the day of the event."""
     inp = _inputs(spark, folder)

@@ -14,23 +14,43 @@ from telcoflow.operators.clean import code_equals
 
 def usage_summary(df: DataFrame, cfg: RunConfig) -> DataFrame:
     """Row count and revenue of non-duplicate usage per event day, file and gate result."""
-    return (
-        df.groupBy(period_key("trx_date").alias("periode"), "filename", "status_data")
-        .agg(F.count(F.lit(1)).alias("qty"), F.sum("rev").cast(MONEY).alias("rev"))
-        .select(
-            "periode",
-            "filename",
-            F.lit(cfg.job_id).alias("job_id"),
-            F.lit(1).alias("group_process"),
-            "status_data",
-            F.lit("NODUP").alias("status"),
-            "qty",
-            "rev",
-            F.lit("SA_USAGE_OCS_CHG").alias("filetype"),
-        )
+    totals = df.groupBy(period_key("trx_date").alias("periode"), "filename", "status_data")
+    return summary_layout(totals.agg(F.count(F.lit(1)).alias("qty"), F.sum("rev").cast(MONEY).alias("rev")), cfg)
+
+
+def summary_layout(totals: DataFrame, cfg: RunConfig) -> DataFrame:
+    return totals.select(
+        "periode",
+        "filename",
+        F.lit(cfg.job_id).alias("job_id"),
+        F.lit(1).alias("group_process"),
+        "status_data",
+        F.lit("NODUP").alias("status"),
+        "qty",
+        "rev",
+        F.lit("SA_USAGE_OCS_CHG").alias("filetype"),
     )
 
 
+LEDGER = ["round", "periode", "filename", "status_data", "qty", "rev"]
+
+
+def promotion_bookings(promoted: DataFrame) -> DataFrame:
+    """Bookings for rows that a replay's ``round`` promoted: their totals enter GOOD and leave REJECT."""
+    totals = promoted.groupBy("round", period_key("trx_date").alias("periode"), "filename").agg(F.count(F.lit(1)).alias("qty"), F.sum("rev").alias("rev"))
+    sides = F.array(*[F.struct(F.lit(status).alias("status_data"), F.lit(sign).alias("sign")) for status, sign in (("GOOD", 1), ("REJECT", -1))])
+    booked = totals.withColumn("side", F.explode(sides))
+    return booked.select(
+        "round", "periode", "filename", "side.status_data", (F.col("qty") * F.col("side.sign")).alias("qty"), (F.col("rev") * F.col("side.sign")).cast(MONEY).alias("rev")
+    )
+
+
+def balance(ledger: DataFrame) -> DataFrame:
+    """Totals after all bookings; a day and file of which nothing is left has no row."""
+    sums = ledger.groupBy("periode", "filename", "status_data").agg(F.sum("qty").alias("qty"), F.sum("rev").cast(MONEY).alias("rev"))
+    return sums.filter("qty <> 0")
+
+
 def recharge_amount(c: str = "recharge_amount"):
     """Top-up amount as a decimal; NULL, blank or non-numeric text counts 0."""
     return F.coalesce(to_money(c), F.lit(0).cast(MONEY))

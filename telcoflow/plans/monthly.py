@@ -36,6 +36,39 @@ def fee_totals(mart: DataFrame) -> DataFrame:
     )
 
 
+# Place names from the top of each geography downwards.
+HIERARCHIES = {
+    "SALES": ("area_sales", "region_sales", "branch", "subbranch", "cluster_sales"),
+    "ADMIN": ("provinsi", "kabupaten", "kecamatan", "kelurahan"),
+}
+
+
+def fee_levels(mart: DataFrame) -> DataFrame:
+    """Monthly fee revenue and payers at every level of both geographies, from the whole network downwards.
+
+    ``level`` says by how many names a row is broken down, which tells a missing name from a total. Payers are counted
+    exactly: the mart is first reduced to one row per number, place and month, then to one per number and level.
+    """
+    month = F.date_format("trx_date", "yyyy-MM").alias("month")
+    places = [c for names in HIERARCHIES.values() for c in names]
+    payers = mart.groupBy("source", month, "msisdn", *places).agg(F.sum("trx").alias("trx"), F.sum("rev").alias("rev"))
+    levels = [
+        F.struct(
+            F.lit(hierarchy).alias("hierarchy"),
+            F.lit(level).alias("level"),
+            *[(F.col(names[i]) if i < level else F.lit(None).cast("string")).alias(f"name_{i + 1}") for i in range(5)],
+        )
+        for hierarchy, names in HIERARCHIES.items()
+        for level in range(len(names) + 1)
+    ]
+    key = ["source", "month", "hierarchy", "level", *(f"name_{i}" for i in range(1, 6))]
+    spread = payers.select("source", "month", "msisdn", "trx", "rev", F.explode(F.array(*levels)).alias("place")).select("*", "place.*").drop("place")
+    each = spread.groupBy(*key, "msisdn").agg(F.sum("trx").alias("trx"), F.sum("rev").alias("rev"))
+    return each.groupBy(*key).agg(
+        F.sum("trx").cast("bigint").alias("trx"), F.sum("rev").cast("decimal(20,4)").alias("rev"), F.count("msisdn").alias("subscribers")
+    )
+
+
 def busy_hours(events: DataFrame) -> DataFrame:
     """Each cell's busiest hour per day, from events with ``lacci_id``, ``trx_date``, ``trx_hour`` and ``total_volume``.
 

@@ -30,7 +30,7 @@ from telcoflow.operators.clean import (
 )
 from telcoflow.operators.dedup import USAGE_KEY, assign_record_ids, mark_duplicates, usage_dedup_key
 from telcoflow.operators.location import attach_cell, attach_subscriber, radio_route, resolve_location
-from telcoflow.operators.marts import usage_summary
+from telcoflow.operators.marts import LEDGER, balance, promotion_bookings, summary_layout, usage_summary
 from telcoflow.operators.products import bonus_product_line, usage_products
 from telcoflow.operators.quality import gate_null_or_sentinel
 from telcoflow.sources.tables import publish_outputs
@@ -204,7 +204,7 @@ def usage_dispositions(sink) -> DataFrame:
     return out
 
 
-def replay_rejects(inputs, sink, run_times=None, max_rounds: int = 3, subscribers_at=None) -> DataFrame:
+def replay_rejects(inputs, sink, run_times=None, max_rounds: int = 3, subscribers_at=None, cfg: RunConfig | None = None) -> DataFrame:
     """Re-enrich rejected non-duplicate usage against the current dimensions, in rounds.
 
     Each round looks up subscriber, location and product again for every
@@ -215,9 +215,11 @@ def replay_rejects(inputs, sink, run_times=None, max_rounds: int = 3, subscriber
     table of that time, dimensions differ between rounds and all of them run.
 
     Each round's result is checkpointed to the shared checkpoint folder, which
-    cuts the lineage and lets both tables be rewritten.  Promoted rows replace
-    any earlier copy of themselves in the good table, so a replay that stopped
-    half-way can be run again.  Returns file, line, final status, retry count,
+    cuts the lineage.  Good and rejected rows, the usage summary and its ledger
+    change together once all rounds are done; a replay that fails before leaves
+    all of them as they were and can be run again.  The ledger ``usage_ledger``
+    opens with the summary as round 0, and each round books what it promoted, so
+    every earlier state of the totals can be recounted.  Returns file, line, final status, retry count,
     time of the last round and subscriber id per starting row.
     """
     handoff = sink.read("usage_enriched").select("filename", "line_no", "trx_lacci")
@@ -248,8 +250,17 @@ def replay_rejects(inputs, sink, run_times=None, max_rounds: int = 3, subscriber
             break
     text = rows.withColumn("retry_count", F.col("retry_count").cast("string"))
     good = text.filter(F.col("status_data") == "GOOD").select(*PUBLISHED)
-    if not good.isEmpty():
-        kept = sink.read("usage_good").join(good.select("filename", "line_no"), ["filename", "line_no"], "left_anti")
-        sink.write("usage_good", kept.select(*PUBLISHED).unionByName(good).checkpoint())
-    sink.write("usage_reject", text.filter(F.col("status_data") == "REJECT").select(*PUBLISHED))
+    kept = sink.read("usage_good").join(good.select("filename", "line_no"), ["filename", "line_no"], "left_anti")
+    summary = sink.read("usage_summary")
+    opening = sink.read("usage_ledger") if sink.has("usage_ledger") else summary.withColumn("round", F.lit(0)).select(*LEDGER)
+    bookings = promotion_bookings(rows.filter(F.col("status_data") == "GOOD").withColumn("round", F.col("retry_count")))
+    ledger = opening.unionByName(bookings.select(*LEDGER))
+    sink.publish(
+        {
+            "usage_good": kept.select(*PUBLISHED).unionByName(good),
+            "usage_reject": text.filter(F.col("status_data") == "REJECT").select(*PUBLISHED),
+            "usage_ledger": ledger,
+            "usage_summary": summary_layout(balance(ledger), cfg or RunConfig()),
+        }
+    )
     return rows.select(F.col("filename").alias("file_name"), "line_no", "status_data", "retry_count", "retry_ts", "subs_id")

@@ -43,6 +43,9 @@ class FolderSink:
             raise ValueError(f"no table {name} under {self.root}")
         return found.folder
 
+    def has(self, name: str) -> bool:
+        return self._current().filter(F.col("name") == name).count() > 0
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self.publish({name: df}, partition_by)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from telcoflow import jobs
 from telcoflow.operators.lookup import latest_per_key
-from telcoflow.plans import catalogue
+from telcoflow.plans import catalogue, usage
 from telcoflow.plans.behaviour import attribute_purchases, month_profile, place_events, purchase_time, regency_moves
 from telcoflow.sources import CatalogSink, FolderSink
 from tests.helpers import assert_same_bag
@@ -88,6 +88,17 @@ def test_replay_promotes_rows_once_their_subscriber_is_known(spark, tiny_dir):
     assert {r.subs_id for r in rows if r.status_data == "GOOD"} <= {r.subs_id for r in known.collect()}
 
 
+def test_totals_after_replays_equal_a_recount(spark, tiny_dir):
+    sink, rows = jobs._replay_with_updates(spark, tiny_dir)
+    recount = usage.usage_summary(usage.published_survivors(sink), jobs.CFG)
+    plain = lambda df: [(r.periode, r.filename, r.status_data, r.qty, r.rev or 0) for r in df.collect()]
+    assert_same_bag(plain(sink.read("usage_summary")), plain(recount), "totals")
+    ledger = sink.read("usage_ledger").filter("round > 0")
+    assert ledger.agg(F.sum("qty")).first()[0] == 0
+    promoted = rows.filter("status_data = 'GOOD'").count()
+    assert promoted > 0 and ledger.filter("status_data = 'GOOD'").agg(F.sum("qty")).first()[0] == promoted
+
+
 def test_publishing_twice_gives_the_same_catalogue_tables(spark, tiny_dir, tmp_path):
     runs = [jobs.usage_run(spark, tiny_dir), jobs.recharge_run(spark, tiny_dir), jobs.payment_run(spark, tiny_dir)]
     target = CatalogSink(spark, f"published_{tmp_path.name}", f"{tmp_path}/tables")

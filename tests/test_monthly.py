@@ -1,12 +1,14 @@
 """Monthly jobs, sketches and stream history on small made-up rows."""
 
+import random
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telcoflow.operators.location import substitute_cell_key
-from telcoflow.plans.monthly import busy_hours, current_subscribers, fee_totals
+from telcoflow.plans.monthly import HIERARCHIES, busy_hours, current_subscribers, fee_levels, fee_totals
 from telcoflow.plans.reports import subscribers_per_cell_day
 from telcoflow.session import SCALE_SETTINGS, apply_scale_settings
 from telcoflow.streaming.files import BatchStore
@@ -69,3 +71,20 @@ def test_scale_settings_leave_the_callers_choice(spark):
         assert spark.conf.get(name) == "-1" and name in SCALE_SETTINGS
     finally:
         spark.conf.set(name, before)
+
+
+def test_fee_levels_against_plain_counting(spark):
+    rng, names = random.Random(4), [c for h in HIERARCHIES.values() for c in h]
+    rows = [(rng.choice("AB"), rng.choice(["2026-11-30", "2026-12-01", None]), rng.choice([None, *"123"]), 1, 1.5, *(rng.choice([None, "x", "y"]) for _ in names)) for _ in range(60)]
+    mart = spark.createDataFrame(rows, "source string, trx_date string, msisdn string, trx long, rev double, " + ", ".join(f"{n} string" for n in names))
+    expected = {}
+    for source, day, number, trx, rev, *places in rows:
+        place = dict(zip(names, places))
+        for hierarchy, columns in HIERARCHIES.items():
+            for level in range(len(columns) + 1):
+                key = (source, day and day[:7], hierarchy, level, *([place[c] for c in columns[:level]] + [None] * (5 - level)))
+                total = expected.setdefault(key, [0, 0, set()])
+                total[0], total[1] = total[0] + trx, total[1] + rev
+                total[2] |= {number} - {None}
+    found = {tuple(r)[:9]: (r.trx, float(r.rev), r.subscribers) for r in fee_levels(mart).collect()}
+    assert found == {k: (n, rev, len(who)) for k, (n, rev, who) in expected.items()}
