@@ -42,7 +42,7 @@ from telcoflow.operators.products import (
 )
 from telcoflow.operators.quality import gate_sentinel
 from telcoflow.operators.union import union_all
-from telcoflow.plans import as_of, behaviour, catalogue, daily_duplicates, monthly, payment, recharge, reports, usage
+from telcoflow.plans import as_of, behaviour, catalogue, daily_duplicates, forecast, monthly, payment, recharge, reports, usage
 from telcoflow.plans.inputs import Inputs
 from telcoflow.session import apply_scale_settings, work_folder
 from telcoflow.sources.delimited import read_delimited, write_delimited
@@ -723,6 +723,14 @@ def approx_subscribers_per_cell_day(spark: SparkSession, folder: str) -> DataFra
     return reports.subscribers_per_cell_day(usage_run(spark, folder).read("usage_good"))
 
 
+def returning_subscribers_by_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning subscribers per cell and week, from summaries stored by day; a day that is run again replaces its own."""
+    path = work_folder(spark, "cell-subscribers")
+    overwrite_partitions(reports.cell_day_sketches(usage_run(spark, folder).read("usage_good")), path, ["trx_date"])
+    stored = spark.read.schema("lacci_id string, subscribers binary, trx_date date").parquet(path)
+    return reports.returning_subscribers(stored)
+
+
 def approx_recharge_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.recharge_quantiles(recharge_run(spark, folder).read("recharge_good"))
 
@@ -766,6 +774,11 @@ def revenue_forecast_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_forecast(daily_revenue_by_region(spark, folder))
 
 
+def revenue_forecast_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecasts per feed and region, and their totals, for the last week of November 2026 and the one after it."""
+    return forecast.forecast_levels(daily_revenue_by_region(spark, folder), datetime.date(2026, 11, 1), datetime.date(2026, 12, 1))
+
+
 def usage_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return reports.anomaly_scores(_usage_stage1(spark, folder).read("usage_enriched"))
 

@@ -142,6 +142,28 @@ def subscribers_per_cell_day(good: DataFrame) -> DataFrame:
     return good.groupBy("trx_date", "lacci_id").agg(F.theta_sketch_estimate(sketch).cast("double").alias("subscribers_est"))
 
 
+def cell_day_sketches(good: DataFrame) -> DataFrame:
+    """One small summary of the distinct subscribers of each cell and day, for storage by day."""
+    dated = good.filter(F.col("trx_date").isNotNull())
+    return dated.groupBy("lacci_id", "trx_date").agg(F.theta_sketch_agg("msisdn", SKETCH_ENTRIES_LOG2).alias("subscribers"))
+
+
+def returning_subscribers(sketches: DataFrame) -> DataFrame:
+    """Subscribers per cell and week, and how many of them were there in the week before, from stored daily summaries alone.
+
+    Weeks begin on Monday. Both figures are exact while a week's summary has room for all its subscribers.
+    """
+    week = F.to_date(F.date_trunc("week", "trx_date")).alias("week_start")
+    weeks = sketches.groupBy("lacci_id", week).agg(F.theta_union_agg("subscribers", SKETCH_ENTRIES_LOG2).alias("now"))
+    order = Window.partitionBy("lacci_id").orderBy("week_start")
+    adjacent = F.lag("week_start").over(order) == F.date_sub("week_start", 7)
+    weeks = weeks.withColumn("before", F.when(adjacent, F.lag("now").over(order)))
+    returning = F.when(F.col("before").isNotNull(), F.theta_sketch_estimate(F.theta_intersection("now", "before"))).otherwise(0)
+    return weeks.select(
+        "lacci_id", "week_start", F.theta_sketch_estimate("now").cast("double").alias("subscribers_est"), returning.cast("double").alias("returning_est")
+    )
+
+
 def recharge_quantiles(good: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Daily median, 90th and 99th percentile of good top-up amounts (rank error about 1/accuracy)."""
     amounts = good.dropDuplicates(["filename", "line_no"]).select("trx_date", to_money("recharge_amount").cast("double").alias("amount"))

@@ -1,5 +1,6 @@
 """Monthly jobs, sketches and stream history on small made-up rows."""
 
+import datetime
 import random
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 
 from telcoflow.operators.location import substitute_cell_key
 from telcoflow.plans.monthly import HIERARCHIES, busy_hours, current_subscribers, fee_levels, fee_totals
-from telcoflow.plans.reports import subscribers_per_cell_day
+from telcoflow.plans.reports import cell_day_sketches, returning_subscribers, subscribers_per_cell_day
 from telcoflow.session import SCALE_SETTINGS, apply_scale_settings
 from telcoflow.streaming.files import BatchStore
 
@@ -88,3 +89,22 @@ def test_fee_levels_against_plain_counting(spark):
                 total[2] |= {number} - {None}
     found = {tuple(r)[:9]: (r.trx, float(r.rev), r.subscribers) for r in fee_levels(mart).collect()}
     assert found == {k: (n, rev, len(who)) for k, (n, rev, who) in expected.items()}
+
+
+def test_returning_subscribers_against_sets(spark):
+    rng, first = random.Random(6), datetime.date(2026, 11, 1)
+    # Cell "far" skips a week; cell "big" outgrows what a summary holds exactly.
+    rows = [(rng.choice(["a", "b", None]), first + datetime.timedelta(rng.randrange(30)), str(rng.randrange(60))) for _ in range(400)]
+    rows += [("far", first + datetime.timedelta(d), "1") for d in (0, 1, 15)] + [("a", None, "1")]
+    rows += [("big", first + datetime.timedelta(1 + 7 * w), str(n)) for w in (0, 1) for n in range(20_000 * w, 20_000 * w + 40_000)]
+    good = spark.createDataFrame(rows, "lacci_id string, trx_date date, msisdn string")
+    weeks = {}
+    for cell, day, number in rows:
+        if day:
+            weeks.setdefault((cell, day - datetime.timedelta(day.weekday())), set()).add(number)
+    found = {(r.lacci_id, r.week_start): (r.subscribers_est, r.returning_est) for r in returning_subscribers(cell_day_sketches(good)).collect()}
+    assert set(found) == set(weeks)
+    for (cell, week), now in weeks.items():
+        before = weeks.get((cell, week - datetime.timedelta(7)), set())
+        slack = 0.05 * len(now | before) if cell == "big" else 0
+        assert abs(found[cell, week][0] - len(now)) <= slack and abs(found[cell, week][1] - len(now & before)) <= slack
