@@ -42,9 +42,9 @@ from telcoflow.operators.products import (
 )
 from telcoflow.operators.quality import gate_sentinel
 from telcoflow.operators.union import union_all
-from telcoflow.plans import as_of, behaviour, catalogue, daily_duplicates, forecast, monthly, payment, recharge, reports, usage
+from telcoflow.plans import as_of, behaviour, catalogue, communities, daily_duplicates, forecast, monthly, payment, recall, recharge, reports, usage
 from telcoflow.plans.inputs import Inputs
-from telcoflow.session import apply_scale_settings, work_folder
+from telcoflow.session import apply_scale_settings, set_checkpoint_folder, work_folder
 from telcoflow.sources.delimited import read_delimited, write_delimited
 from telcoflow.sources.parquet import read_parquet_declared
 from telcoflow.sources.tables import CatalogSink, FolderSink, overwrite_partitions, refresh_table, snapshot_table
@@ -838,6 +838,24 @@ def usage_duplicates_across_runs(spark: SparkSession, folder: str) -> DataFrame:
     return daily_duplicates.mark_days(_inputs(spark, folder).usage, sink)
 
 
+def calling_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers grouped by whom they call and text."""
+    set_checkpoint_folder(spark)
+    found = communities.find_communities(communities.contacts(_inputs(spark, folder).usage))
+    return found.withColumnRenamed("number", "msisdn")
+
+
+def usage_file_recall(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """What became of every usage line when one file, by default the first, was withdrawn from the published tables."""
+    inp = _inputs(spark, folder)
+    sink = usage_run(spark, folder)
+    before = usage.usage_dispositions(sink).withColumnRenamed("disposition", "before")
+    withdrawn = file_name or inp.usage.agg(F.min("file_name")).first()[0]
+    recall.recall_usage_file(sink, withdrawn, inp.products, inp.bonus, CFG)
+    after = usage.usage_dispositions(sink).withColumnRenamed("disposition", "after")
+    return before.join(after, KEY, "left").select(*KEY, "before", F.coalesce("after", F.lit("WITHDRAWN")).alias("after"))
+
+
 def publish_runs_to_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Run all three pipelines and publish their results as catalogue tables; returns each table's width and rows."""
     return catalogue.publish_runs(all_runs(spark, _inputs(spark, folder)), _run_database(spark, "telcoflow_published"))

@@ -52,5 +52,11 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{_next_id()}"
 
 
+def set_checkpoint_folder(spark: SparkSession) -> None:
+    """Let ``checkpoint()`` write to the session's shared folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(work_folder(spark, "checkpoints"))
+
+
 def _next_id() -> str:
     return uuid.uuid4().hex[:12]

@@ -10,13 +10,16 @@ from telcoflow.streaming.files import (
     usage_stream_dispositions,
     usage_stream_totals,
 )
+from telcoflow.streaming.sessions import data_sessions, run_session_stream
 
 __all__ = [
     "BatchStore",
+    "data_sessions",
     "payment_stream_dispositions",
     "recharge_stream_dispositions",
     "run_payment_stream",
     "run_recharge_stream",
+    "run_session_stream",
     "run_usage_stream",
     "usage_stream_dispositions",
     "usage_stream_totals",
