@@ -9,6 +9,7 @@ they read back.
 from __future__ import annotations
 
 import datetime
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ from telcoflow.operators.products import (
 )
 from telcoflow.operators.quality import gate_sentinel
 from telcoflow.operators.union import union_all
-from telcoflow.plans import as_of, behaviour, catalogue, communities, daily_duplicates, forecast, monthly, payment, recall, recharge, reports, usage
+from telcoflow.plans import as_of, behaviour, catalogue, communities, daily_duplicates, erasure, forecast, monthly, payment, recall, recharge, reports, usage
 from telcoflow.plans.inputs import Inputs
 from telcoflow.session import apply_scale_settings, set_checkpoint_folder, work_folder
 from telcoflow.sources.delimited import read_delimited, write_delimited
@@ -856,6 +857,30 @@ def usage_file_recall(spark: SparkSession, folder: str, file_name: str | None =
     return before.join(after, KEY, "left").select(*KEY, "before", F.coalesce("after", F.lit("WITHDRAWN")).alias("after"))
 
 
+def subscriber_erasure(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Erase subscribers who have left from all feeds, dimensions and published tables; returns what was replaced where.
+
+    Pass the same ``secret`` each time if replacements have to match those of earlier erasures; by default nobody knows it.
+    """
+    inp = _inputs(spark, folder)
+    set_checkpoint_folder(spark)
+    tables = {
+        "usage_records": inp.usage,
+        "recharges": inp.recharges,
+        "payments": inp.payments,
+        "subscribers": inp.subscribers,
+        "subscriber_updates": _subscriber_updates(spark, folder, inp),
+        "location_mtd": inp.location_mtd,
+        "location_mm": inp.location_mm,
+    }
+    people = tables["subscribers"].unionByName(tables["subscriber_updates"])
+    values = erasure.departed(people, secret or secrets.token_hex(32)).checkpoint()
+    for run in all_runs(spark, inp):
+        erasure.erase_tables(run, values)
+    _sink(spark, "erased").publish({name: erasure.erase(table, values) for name, table in tables.items()})
+    return erasure.erasure_report(tables, values)
+
+
 def publish_runs_to_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Run all three pipelines and publish their results as catalogue tables; returns each table's width and rows."""
     return catalogue.publish_runs(all_runs(spark, _inputs(spark, folder)), _run_database(spark, "telcoflow_published"))

@@ -43,6 +43,9 @@ class FolderSink:
             raise ValueError(f"no table {name} under {self.root}")
         return found.folder
 
+    def names(self) -> list[str]:
+        return sorted(r.name for r in self._current().select("name").collect())
+
     def has(self, name: str) -> bool:
         return self._current().filter(F.col("name") == name).count() > 0
 
