@@ -9,12 +9,30 @@ from telcoflow.llm.common import broadcast_if_small, durable, read_table
 
 _FREE = r"(?<![\p{L}\p{N}_])"
 TITLES = {"f": "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|г-жа", "m": "Mr|Herr|Señor|Monsieur|г-н"}
+#: Given names that announce a person without a title, where a capitalised word follows.
+GIVEN = {
+    "f": "Alice|Amélie|Andrea|Angela|Anna|Anne|Barbara|Camille|Carmen|Caroline|Céline|Charlotte|Christine|Claudia|Elena|Elizabeth|Emily|Emma|Hannah|Heike|Helen|Isabel|Jennifer|Julia|Karen|Katharina|Laura|Linda|Lucía|María|Marie|Mary|Monika|Nathalie|Olivia|Patricia|Petra|Sabine|Sarah|Sofía|Sophie|Susan|Ursula",
+    "m": "Alejandro|Andreas|Antonio|Carlos|Christopher|Daniel|David|Diego|Felix|François|Hans|Jacques|James|Javier|Jean|Johannes|John|Jorge|José|Juan|Jürgen|Klaus|Luis|Manuel|Matthew|Michael|Miguel|Nicolas|Pablo|Paul|Pedro|Peter|Philippe|Pierre|Richard|Robert|Stefan|Thomas|William|Wolfgang",
+}
+MONTHS = r"\p{L}{3,10}\.?"
+#: Words before a date of birth, and before a phone number that no format gives away.
+BORN = r"(?<=(?:[Bb]orn|[Bb]irth|DOB|[Gg]eboren|[Gg]eb\.|[Nn]ée?|[Nn]aissance|[Nn]acid[oa]|[Nn]acimiento)(?: on| am| le| el)?:? )"
+CALL = r"(?<=(?:[Cc]all|[Pp]hone|[Tt]el|[Tt]elefon|[Mm]obile|[Hh]andy|[Tt]éléphone|[Tt]eléfono|[Mm]óvil|[Ff]ax)[.:]{0,2} )"
+DATE = rf"\d{{1,2}}[./-]\d{{1,2}}[./-]\d{{4}}|\d{{4}}-\d\d-\d\d|\d{{1,2}}\.? (?:de )?{MONTHS} (?:de )?\d{{4}}|{MONTHS} \d{{1,2}}, \d{{4}}"
 #: What counts as personal data. The first pattern that fits at a place wins; later ones name what is left.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "person": _FREE + rf"(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "person": _FREE + rf"(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+    + rf"|{_FREE}(?:{GIVEN['f']}|{GIVEN['m']}) \p{{Lu}}\p{{Ll}}+",
+    "birth date": rf"{BORN}(?:{DATE})(?!\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
-    "phone": r"\+\d[\d .()-]{7,18}\d|(?<![\p{L}\p{N}])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
+    "ipv6": r"(?<![\p{L}\p{N}:.])[23fF][0-9a-fA-F]{3}(?:(?::[0-9a-fA-F]{1,4}){7}|(?::[0-9a-fA-F]{1,4}){0,5}::(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,5})?)(?![\p{L}\p{N}:])",
+    "phone": r"\+\d[\d .()-]{7,18}\d|(?<![\p{L}\p{N}])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
+    # National numbers: 555 123 4567, or nine to twelve digits after a leading zero, grouped or not, but no date.
+    r"|(?<![\p{L}\p{N}.,-])[2-9]\d\d \d{3} \d{4}(?![\p{L}\p{N}])"
+    r"|(?<![\p{L}\p{N}.,:/-])(?!\d\d[./-]\d\d[./-]\d{4})(?=0(?:[ ./-]?\d){8,11}(?![ ./-]?\d))0\d{1,4}(?:[ ./-]\d{2,8}){1,4}(?!\d)"
+    r"|(?<![\p{L}\p{N}.,:/-])0[1-9]\d{8,9}(?![\p{L}\p{N}])"
+    rf"|{CALL}(?=\(?\d(?:[ ./()-]{{0,2}}\d){{6,11}}(?!\d))\(?\d[\d ./()-]{{5,18}}\d(?!\d)",
     "secret": r"(?<=(?:password|passwd|secret|token|api_key)[=:]\s?[\"']?)[^\s\"']{6,}|" + _FREE + r"(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[A-Za-z0-9_-]{16,}",
     "number": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){11,18}(?!\d)",
 }
@@ -61,7 +79,7 @@ def _person(mention: Column, key: Column) -> Column:
     """The same title with invented names of the title's gender and the name's script; a word keeps its surrogate."""
     title = F.regexp_extract(mention, rf"^(?:{TITLES['f']}|{TITLES['m']})\.? ", 0)
     words = F.split(F.substr(mention, F.length(title) + 1), " ")
-    female = title.rlike(rf"^(?:{TITLES['f']})\b")
+    female = mention.rlike(rf"^(?:{TITLES['f']}|{GIVEN['f']})(?![\p{{L}}])")
 
     def name(word: Column, i: Column) -> Column:
         digest, made = F.sha2(F.concat_ws("|", key, word), 512), F.when(F.lit(False), word)
@@ -76,12 +94,31 @@ def _person(mention: Column, key: Column) -> Column:
     return F.concat(title, F.array_join(F.transform(words, name), " "))
 
 
+def _date(mention: Column, digest: Column) -> Column:
+    """Another real date in the same format; a month's name stays."""
+
+    def part(text: Column, i: Column) -> Column:
+        days = F.when((i == 2) | mention.contains("/"), 12).otherwise(28)
+        number = (_byte(digest, i) % days + 1).cast("string")
+        year = (_byte(digest, i) % 90 + 1920).cast("string")
+        return F.when(text.rlike(r"^\d{4}$"), year).when(text.rlike(r"^\d\d$"), F.lpad(number, 2, "0")).when(text.rlike(r"^\d$"), (_byte(digest, i) % 9 + 1).cast("string")).otherwise(text)
+
+    return F.array_join(F.transform(F.regexp_extract_all(mention, F.lit(r"\d+|\D+"), F.lit(0)), part), "")
+
+
+def _canonical(text: Column, kind: Column) -> Column:
+    """What all spellings of an entity have in common."""
+    return F.when(kind.isin("ip", "ipv6", "birth date"), F.lower(text)).otherwise(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]", "")))
+
+
 def _draw(entities: DataFrame, key: str) -> DataFrame:
     """`surrogate` of each `mention`, from the key, the entity's `canonical` form and the number of its `draw`."""
     seed = F.concat_ws("|", F.lit(key), "kind", "draw")
     digest = F.sha2(F.concat_ws("|", seed, "canonical"), 512)
     octets = F.array_join(F.array(*((_byte(digest, k) % 223 + 1).cast("string") for k in range(4))), ".")
     made = F.when(F.col("kind") == "ip", octets).when(F.col("kind") == "person", _person(F.col("mention"), seed))
+    made = made.when(F.col("kind") == "birth date", _date(F.col("mention"), digest))
+    made = made.when(F.col("kind") == "ipv6", F.array_join(F.array(*(F.substring(digest, 4 * k + 1, 4) for k in range(8))), ":"))
     unique = F.concat(F.lit("["), "kind", F.lit(" "), F.substring(digest, 1, 24), F.lit("]"))
     return entities.withColumn("surrogate", F.when(F.col("draw") >= MAX_DRAWS, unique).otherwise(made.otherwise(_same_shape(F.col("mention"), digest))))
 
@@ -90,21 +127,22 @@ def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
     """`mention, kind, surrogate` for the distinct values of column `mention`.
 
     Different entities never share a surrogate and no surrogate is a mention of the corpus: entities that
-    collide draw again. Spellings of one entity (letter case, blanks or dashes in numbers) share the digest
-    and so the letters and digits.
+    collide draw again. Both are compared without letter case, blanks and
+    dashes, so two numbers never get the same digits in different formats. Spellings of one entity share the digest and so the
+    letters and digits. There are few dates: where a corpus uses most of them up, the rest get placeholders.
     """
     kind = F.when(F.lit(False), "")
     for name, pattern in PATTERNS.items():
         # Key words and neighbours that a pattern looks back on are not part of the mention.
         kind = kind.when(F.regexp_extract("mention", f"^(?:{pattern})$", 0) != "", name)
-    canonical = F.when(F.col("kind") == "ip", F.col("mention")).otherwise(F.lower(F.regexp_replace("mention", r"[^\p{L}\p{N}]", "")))
-    entities = mentions.select("mention").distinct().withColumn("kind", kind.otherwise("secret"))
-    entities = durable(entities.withColumn("canonical", canonical).withColumn("draw", F.lit(0)))
+    dated = F.regexp_extract("mention", f"^(?:{DATE})$", 0) != ""
+    entities = mentions.select("mention").distinct().withColumn("kind", kind.when(dated, "birth date").otherwise("secret"))
+    entities = durable(entities.withColumn("canonical", _canonical(F.col("mention"), F.col("kind"))).withColumn("draw", F.lit(0)))
     while True:
-        drawn = durable(_draw(entities, key))
-        owners = drawn.groupBy("surrogate").agg(F.min(F.struct("kind", "canonical")).alias("owner"))
-        real = entities.select(F.col("mention").alias("surrogate"), F.lit(True).alias("real"))
-        checked = drawn.join(owners, "surrogate").join(real, "surrogate", "left")
+        drawn = durable(_draw(entities, key).withColumn("form", _canonical(F.col("surrogate"), F.col("kind"))))
+        owners = drawn.groupBy("form").agg(F.min(F.struct("kind", "canonical")).alias("owner"))
+        real = entities.select(F.col("canonical").alias("form"), F.lit(True).alias("real")).distinct()
+        checked = drawn.join(owners, "form").join(real, "form", "left")
         clash = (F.struct("kind", "canonical") != F.col("owner")) | F.col("real").isNotNull()
         again = checked.where(clash).select("kind", "canonical").distinct().withColumn("clash", F.lit(1))
         entities = durable(entities.join(again, ["kind", "canonical"], "left").select("mention", "kind", "canonical", (F.col("draw") + F.coalesce("clash", F.lit(0))).alias("draw")))
@@ -116,7 +154,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with personal data in `text` replaced, and `n_replaced`, the number of replacements.
 
     The same entity gets the same surrogate in all documents, for one `key`. NULL texts stay NULL. Surrogates are
-    brought back by the text itself, so NULL and repeated ids are no matter. Texts are searched once; they are
+    brought back by the text itself, so NULL and repeated ids are no matter. Other columns may have any name; one
+    called `n_replaced` is replaced. Texts are searched once; they are
     shuffled only if the surrogates are too many to send round.
     """
     text_id, found = F.md5(F.col("text").cast("binary")), F.col("text").rlike(ANY)
@@ -125,11 +164,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     named = mentions.join(surrogate_table(mentions, key), "mention")
     ordered = F.transform(F.sort_array(F.collect_list(F.struct("place", "surrogate"))), lambda s: s["surrogate"])
     by_text = named.groupBy("found_id").agg(ordered.alias("found_surrogates"))
-    joined = docs.join(broadcast_if_small(durable(by_text)), text_id == F.col("found_id"), "left")
-    pieces = F.zip_with(F.split("text", ANY, -1), "found_surrogates", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    changed = F.when(F.col("found_id").isNotNull(), F.array_join(pieces, "")).otherwise(F.col("text"))
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), text_id.alias("text_id"))
+    joined = packed.join(broadcast_if_small(durable(by_text)), F.col("text_id") == F.col("found_id"), "left")
+    pieces = F.zip_with(F.split("doc.text", ANY, -1), "found_surrogates", lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    changed = F.when(F.col("found_id").isNotNull(), F.array_join(pieces, "")).otherwise(F.col("doc.text"))
     n_replaced = F.coalesce(F.size("found_surrogates"), F.lit(0))
-    return joined.withColumns({"text": changed, "n_replaced": F.greatest(n_replaced, F.lit(0))}).drop("found_id", "found_surrogates")
+    columns = [changed.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_replaced"]
+    return joined.select(*columns, F.greatest(n_replaced, F.lit(0)).alias("n_replaced"))
 
 
 def private_documents(spark: SparkSession, folder: str, key: str = "telcoflow") -> DataFrame:
