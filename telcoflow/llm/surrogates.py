@@ -15,15 +15,15 @@ GIVEN = {
     "m": "Alejandro|Andreas|Antonio|Carlos|Christopher|Daniel|David|Diego|Felix|François|Hans|Jacques|James|Javier|Jean|Johannes|John|Jorge|José|Juan|Jürgen|Klaus|Luis|Manuel|Matthew|Michael|Miguel|Nicolas|Pablo|Paul|Pedro|Peter|Philippe|Pierre|Richard|Robert|Stefan|Thomas|William|Wolfgang",
 }
 MONTHS = r"\p{L}{3,10}\.?"
-#: Words before a date of birth, and before a phone number that no format gives away.
-BORN = r"(?<=(?:[Bb]orn|[Bb]irth|DOB|[Gg]eboren|[Gg]eb\.|[Nn]ée?|[Nn]aissance|[Nn]acid[oa]|[Nn]acimiento)(?: on| am| le| el)?:? )"
-CALL = r"(?<=(?:[Cc]all|[Pp]hone|[Tt]el|[Tt]elefon|[Mm]obile|[Hh]andy|[Tt]éléphone|[Tt]eléfono|[Mm]óvil|[Ff]ax)[.:]{0,2} )"
+#: Words before a date of birth, and before a phone number that no format gives away. The cheap tests in front spare most places the long ones.
+BORN = r"(?<= )(?=[\d\p{Lu}])(?<=(?:[Bb]orn|[Bb]irth|DOB|[Gg]eboren|[Gg]eb\.|[Nn]ée?|[Nn]aissance|[Nn]acid[oa]|[Nn]acimiento)(?: on| am| le| el)?:? )"
+CALL = r"(?<= )(?=[(\d])(?<=(?:[Cc]all|[Pp]hone|[Tt]el|[Tt]elefon|[Mm]obile|[Hh]andy|[Tt]éléphone|[Tt]eléfono|[Mm]óvil|[Ff]ax)[.:]{0,2} )"
 DATE = rf"\d{{1,2}}[./-]\d{{1,2}}[./-]\d{{4}}|\d{{4}}-\d\d-\d\d|\d{{1,2}}\.? (?:de )?{MONTHS} (?:de )?\d{{4}}|{MONTHS} \d{{1,2}}, \d{{4}}"
 #: What counts as personal data. The first pattern that fits at a place wins; later ones name what is left.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "person": _FREE + rf"(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-    + rf"|{_FREE}(?:{GIVEN['f']}|{GIVEN['m']}) \p{{Lu}}\p{{Ll}}+",
+    + rf"|(?=\p{{Lu}}){_FREE}(?:{GIVEN['f']}|{GIVEN['m']}) \p{{Lu}}\p{{Ll}}+",
     "birth date": rf"{BORN}(?:{DATE})(?!\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "ipv6": r"(?<![\p{L}\p{N}:.])[23fF][0-9a-fA-F]{3}(?:(?::[0-9a-fA-F]{1,4}){7}|(?::[0-9a-fA-F]{1,4}){0,5}::(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,5})?)(?![\p{L}\p{N}:])",
