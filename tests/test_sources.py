@@ -161,3 +161,10 @@ def test_overwrite_partitions_touches_only_written_days(spark):
     overwrite_partitions(df.filter(F.col("d") == F.lit("2026-11-15").cast("date")), path, ["d"])
     rows = spark.read.parquet(path).groupBy("d").count().collect()
     assert sorted((str(r.d), r["count"]) for r in rows) == [("2026-11-14", 1), ("2026-11-15", 1), ("None", 1)]
+
+
+def test_lines_of_a_text_in_parts_are_numbered_through(spark, tmp_path):
+    path = str(tmp_path / "text")
+    spark.range(1, 1001, 1, 7).selectExpr("concat(id, '|x')").write.text(path)
+    rows = read_batch(spark, path, ["a", "b"], in_parts=True).select("line", F.col("a").cast("long")).collect()
+    assert sorted(rows) == [(n, n) for n in range(1, 1001)]
