@@ -184,6 +184,11 @@ def test_mark_duplicates_orders_record_ids_as_numbers(spark):
     assert got == {2: (1, "NODUP"), 10: (2, "DUP"), 3: (1, "NODUP"), 4: (2, "DUP")}
 
 
+def test_repeated_keeps_all_copies_and_treats_nulls_as_equal(spark):
+    df = spark.createDataFrame([("a", None, 1), ("a", None, 2), ("a", "x", 3), (None, "x", 4), ("b", "y", 5), ("b", "y", 6), ("b", "y", 7)], "k string, v string, n int")
+    assert {r.n for r in dedup.repeated(df, ["k", "v"]).collect()} == {1, 2, 5, 6, 7}
+
+
 def test_collapse_fanout_keeps_least_copy(spark):
     df = frame(spark, ["filename", "rec_id", "line_no", "lacci_id"], [("f", 1, 1, "B"), ("f", 1, 1, "A"), ("f", 1, 1, "A"), ("f", 2, 2, None)])
     got = sorted((r.rec_id, r.lacci_id, r.kept) for r in collapse_fanout(df, ["filename", "rec_id", "line_no", "lacci_id"]).collect())

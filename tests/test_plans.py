@@ -9,6 +9,9 @@ import pytest
 from telcoflow.config import RunConfig
 from telcoflow.plans import payment, recharge, usage
 from telcoflow.plans.inputs import Inputs
+from telcoflow.session import work_folder
+from telcoflow.sources import FolderSink
+from tests.helpers import assert_same_bag
 
 
 def plan_text(df) -> str:
@@ -48,6 +51,19 @@ def test_invalid_rows_filter_reaches_the_scan(plans):
     assert "PushedFilters: [Or(Or(IsNull(timestamp),IsNull(a_party)),IsNull(account_delta))]" in text
 
 
+def test_usage_is_published_without_moving_whole_records(spark, tiny_dir):
+    """The hand-off carries all judgements, so its rows are told apart where they are read, as a full classification would."""
+    inp, cfg, sink = Inputs.from_folder(spark, tiny_dir), RunConfig(), FolderSink(spark, work_folder(spark, "judged"))
+    usage.usage_daily_run(inp, cfg, sink)
+    enriched = sink.read("usage_enriched")
+    judged = usage.classify_judged(enriched)
+    assert "Exchange" not in plan_text(judged)
+    columns = ["outcome", "reasons", "status", *usage.DUPLICATES]
+    expected = usage.classify(enriched.drop("judged"), inp.products, inp.bonus).select(*columns).collect()
+    assert {r.outcome for r in expected} == {"GOOD", "REJECT", "DUP"}
+    assert_same_bag(judged.select(*columns).collect(), expected)
+
+
 def test_narrow_lookups_read_few_columns(spark, small_dir):
     inp = Inputs.from_folder(spark, small_dir)
     extra = usage.enrichment(inp.usage.filter(usage.is_valid(inp.usage)), inp.subscribers, inp.location_mtd, inp.location_mm, inp.cells)
