@@ -5,7 +5,8 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 
-from telcoflow.llm.language import LanguageModels, identify_languages
+from telcoflow.llm import language
+from telcoflow.llm.language import LanguageModels, identify_languages, learn_languages, score_languages
 from tests.llm.corpus import ODD_TEXTS, documents, sentence
 
 
@@ -62,3 +63,25 @@ def test_mislabelled_texts_do_not_switch_rejection_off(spark):
     found = {r.doc_id: r.accepted for r in identify_languages(docs.union(long), docs).collect()}
     assert not any(found[i] for i in [*wrong, 1000])
     assert np.mean([found[i] for i in range(900) if i not in wrong]) > 0.98
+
+
+def test_no_ngram_is_left_out_of_large_models(spark, monkeypatch):
+    """Models kept in tables give the same verdicts as those that hold all n-grams in memory."""
+    rng = random.Random(7)
+    langs = {i: ("en", "de", "fr")[i % 3] for i in range(300)}
+    docs = documents(spark, [sentence(rng, rng.randint(1, 60), langs[i]) for i in range(300)], langs)
+    tried = docs.union(documents(spark, ["кириллица 中文 zebra", *ODD_TEXTS]).selectExpr("doc_id + 1000", "text", "lang", "source", "n_chars", "n"))
+
+    def verdicts():
+        models = learn_languages(docs)
+        return models, {r.doc_id: r for r in score_languages(tried, models).collect()}
+
+    small, expected = verdicts()
+    monkeypatch.setattr(language, "MAX_GRAMS", 50)
+    monkeypatch.setattr(language, "FREQUENT_GRAMS", 40)
+    large, found = verdicts()
+    assert found.keys() == expected.keys()
+    for i, row in expected.items():
+        assert (found[i].lang_pred, found[i].band) == (row.lang_pred, row.band)
+        assert np.allclose([found[i].score, found[i].entropy or 0], [row.score, row.entropy or 0], atol=1e-4)
+    assert all(np.allclose(large.limits[lang], small.limits[lang], atol=1e-3) for lang in small.languages)
