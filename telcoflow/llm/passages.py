@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telcoflow.llm.common import read_table, stored
@@ -23,6 +24,8 @@ WIDTH_BITS = 16
 REACH = 60
 #: Words of a match that one unmatched word between two matches costs.
 GAP_COST = 0.1
+#: Least rows that are handled together, so that work on arrays outweighs its overhead.
+BATCH_ROWS = 1 << 16
 
 Match = tuple[int, int, int]
 
@@ -61,29 +64,58 @@ def seeds(words: list[bytes], shingle: int = SHINGLE_WORDS) -> np.ndarray:
     return _with_width(hashes, shingle)
 
 
-def _seed_rows(docs: DataFrame) -> DataFrame:
-    schema = pa.schema([("doc_id", pa.int64()), ("seed", pa.int64()), ("place", pa.int64())])
+def _seed_batch(ids: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
+    """Seeds of several documents, hashed in one go; those that would span two documents are left out."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = seeds(list(itertools.chain.from_iterable(texts)))
+    inside = np.flatnonzero((place + SHINGLE_WORDS <= np.repeat(sizes, sizes))[: len(found)])
+    doc = np.repeat(np.array(ids, np.int64), sizes)
+    return pa.RecordBatch.from_arrays([pa.array(c[inside]) for c in (doc, found, place)], ["doc_id", "seed", "place"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                found = seeds(words_of(text.as_py()))
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id.as_py())), pa.array(found), pa.array(np.arange(len(found)))], schema=schema)
 
-    return docs.mapInArrow(run, "doc_id long, seed long, place long")
+def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, texts, held = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            words = words_of(text.as_py())
+            if len(words) >= SHINGLE_WORDS:
+                ids.append(doc_id.as_py())
+                texts.append(words)
+                held += len(words)
+            if held >= BATCH_ROWS:
+                yield _seed_batch(ids, texts)
+                ids, texts, held = [], [], 0
+    if ids:
+        yield _seed_batch(ids, texts)
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of rows that come in order of their first one, the document; no document is cut in two."""
+    parts, held = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = [c.to_numpy() for c in batch.columns]
+        if held >= BATCH_ROWS and rows[0][-1] != parts[-1][0][-1]:
+            last = np.searchsorted(rows[0], rows[0][-1])
+            yield [np.concatenate(c) for c in zip(*parts, [c[:last] for c in rows])]
+            parts, held, rows = [], 0, [c[last:] for c in rows]
+        parts.append(rows)
+        held += len(rows[0])
+    if parts:
+        yield [np.concatenate(c) for c in zip(*parts)]
 
 
 def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the runs of neighbouring seeds; rows come in order of document and place.
+    """Hashes of the runs of neighbouring seeds; rows come in order of document.
 
     A seed is known by its first occurrence. Where those of a whole run follow each other in one document, that
     document is also the first to hold the run, which the seeds tell already; such runs are left out.
     """
-    rest = [np.empty(0, np.int64)] * 4
-    for batch in batches:
-        carried = len(rest[0])
-        doc, place, source, source_place = rows = [np.r_[x, c.to_numpy()] for x, c in zip(rest, batch.columns)]
+    for rows in _whole_documents(batches):
+        order = np.lexsort((rows[1], rows[0]))
+        doc, place, source, source_place = (c[order] for c in rows)
         seed = _mix(source.view(np.uint64), source_place.view(np.uint64))
         breaks = np.r_[0, np.cumsum((np.diff(source) != 0) | (np.diff(source_place) != 1))]
         for run in RUNS:
@@ -91,43 +123,22 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not starts:
                 continue
             whole = (doc[run - 1 :] == doc[:starts]) & (place[run - 1 :] - place[:starts] == run - 1)
-            whole &= breaks[run - 1 :] != breaks[:starts]
-            whole[: max(carried - run + 1, 0)] = False
-            at = np.flatnonzero(whole)
+            at = np.flatnonzero(whole & (breaks[run - 1 :] != breaks[:starts]))
             if len(at):
                 found = _with_width(_slide(seed, run, _mix)[at], run + SHINGLE_WORDS - 1)
                 yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(found), pa.array(place[at])], ["doc_id", "seed", "place"])
-        rest = [c[-(max(RUNS) - 1) :] for c in rows]
 
 
-def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_places(rows: DataFrame) -> DataFrame:
     """Pair every place of a seed that several documents hold with its first one, and leave out other seeds.
 
-    Rows come in order of seed, document and place. Of the last seed of a batch, the first row is kept for the
-    next batch, or all rows while they are of a single document.
+    Rows are dealt out before the window, which would otherwise add its own columns to what is shuffled.
     """
-    held, known = [np.empty(0, np.int64)] * 3, False
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        doc, seed, place = rows = [np.r_[x, c.to_numpy()] for x, c in zip(held, batch.columns)]
-        starts = np.flatnonzero(np.r_[True, seed[1:] != seed[:-1]])
-        sizes = np.diff(np.r_[starts, len(seed)])
-        leader = np.repeat(starts, sizes)
-        shared = np.logical_or.reduceat(doc != doc[leader], starts)
-        shared[0] |= known
-        keep = np.repeat(shared, sizes)
-        keep[0] &= not known
-        known = bool(shared[-1])
-        held = [c[starts[-1] : starts[-1] + 1 if known else None] for c in rows]
-        words = seed[keep] & ((1 << WIDTH_BITS) - 1)
-        columns = (doc[keep], doc[leader[keep]], place[keep], place[leader[keep]], words)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "source_id", "place", "source_place", "words"])
-
-
-def _first_places(rows: DataFrame) -> DataFrame:
-    ordered = rows.repartition("seed").sortWithinPartitions("seed", "doc_id", "place")
-    return ordered.mapInArrow(_to_first, "doc_id long, source_id long, place long, source_place long, words long")
+    holders = Window.partitionBy("seed")
+    first = F.min(F.struct("doc_id", "place")).over(holders)
+    shared = rows.repartition("seed").withColumns({"first": first, "last_id": F.max("doc_id").over(holders)}).where("first.doc_id <> last_id")
+    words = F.col("seed").bitwiseAND((1 << WIDTH_BITS) - 1)
+    return shared.select("doc_id", F.col("first.doc_id").alias("source_id"), "place", F.col("first.place").alias("source_place"), words.alias("words"))
 
 
 def segments(place: np.ndarray, source: np.ndarray, words: np.ndarray) -> list[Match]:
@@ -202,13 +213,19 @@ def chains(matches: list[Match]) -> list[list[Match]]:
 
 
 def _common(a: list[bytes], b: list[bytes]) -> int:
-    """Words in the longest common subsequence of two gaps."""
-    row = [0] * (len(b) + 1)
-    for x in a:
-        corner = 0
-        for j, y in enumerate(b, 1):
-            corner, row[j] = row[j], corner + 1 if x == y else max(row[j], row[j - 1])
-    return row[-1]
+    """Words in the longest common subsequence of two gaps.
+
+    Each word of `a` has a bit; those bits are off after which the subsequence grows, for all of `b` read so far.
+    """
+    places = {}
+    for i, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << i
+    every = (1 << len(a)) - 1
+    row = every
+    for y in b:
+        same = row & places.get(y, 0)
+        row = (row + same | row - same) & every
+    return len(a) - row.bit_count()
 
 
 def _further(words: list[bytes], source: list[bytes]) -> tuple[int, int]:
@@ -242,42 +259,26 @@ def align(words: list[bytes], source: list[bytes], chain: list[Match]) -> tuple[
 
 
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain the matches of each pair of documents; rows come in order of the pair and place."""
+    """Chain the matches of each pair of documents; rows come in order of the later document."""
     least = 3 * SHINGLE_WORDS
     item = pa.list_(pa.list_(pa.int64()))
     schema = pa.schema([("doc_id", pa.int64()), ("source_id", pa.int64()), ("chain", item)])
-    rest = None
-    for batch in _ended(batches):
-        rows = [c.to_numpy() for c in batch.columns] if batch is not None else [np.empty(0, np.int64)] * 5
-        if rest is not None:
-            rows = [np.r_[x, c] for x, c in zip(rest, rows)]
-        if not len(rows[0]):
-            continue
-        starts = np.flatnonzero(np.r_[True, (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])])
-        stops = np.r_[starts[1:], len(rows[0])]
-        if batch is not None:
-            rest = [c[starts[-1] :] for c in rows]
-            starts, stops = starts[:-1], stops[:-1]
-        if len(starts):
-            ends = np.maximum.reduceat((rows[2] + rows[4])[: stops[-1]], starts)
-            wide = ends - rows[2][starts] >= least
-            starts, stops = starts[wide], stops[wide]
+    for rows in _whole_documents(batches):
+        order = np.lexsort((rows[1], rows[0]))
+        doc, source, place, source_place, words = (c[order] for c in rows)
+        starts = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(source) != 0)])
+        stops = np.r_[starts[1:], len(doc)]
+        wide = np.maximum.reduceat(place + words, starts) - np.minimum.reduceat(place, starts) >= least
         found = [
-            (int(rows[0][a]), int(rows[1][a]), [list(m) for m in chain])
-            for a, b in zip(starts, stops)
-            for chain in chains(segments(*(c[a:b] for c in rows[2:])))
-            if chain[-1][0] + chain[-1][2] - chain[0][0] >= least
+            (int(doc[a]), int(source[a]), [list(m) for m in matches])
+            for a, b in zip(starts[wide], stops[wide])
+            for matches in chains(segments(place[a:b], source_place[a:b], words[a:b]))
+            if matches[-1][0] + matches[-1][2] - matches[0][0] >= least
         ]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
 
-def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    """All non-empty batches, then None."""
-    yield from (b for b in batches if b.num_rows)
-    yield None
-
-
 def _cut_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the source's text by the words round the chain, and count the chain's source places from there."""
     names = ["doc_id", "source_id", "chain", "first", "source_words"]
@@ -316,11 +317,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     Passages have 50 words or more and a similarity of 0.8 or more. Texts that are NULL or shorter share nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    shared = stored(_first_places(_seed_rows(docs)))
-    ordered = shared.select("doc_id", "place", "source_id", "source_place").repartition("doc_id").sortWithinPartitions("doc_id", "place")
+    shared = stored(_first_places(docs.mapInArrow(_seed_rows, "doc_id long, seed long, place long")))
+    ordered = shared.select("doc_id", "place", "source_id", "source_place").repartition("doc_id").sortWithinPartitions("doc_id")
     runs = _first_places(ordered.mapInArrow(_run_rows, "doc_id long, seed long, place long"))
     matches = shared.union(runs).where("doc_id <> source_id")
-    pairs = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "place")
+    pairs = matches.repartition("doc_id").sortWithinPartitions("doc_id")
     chained = stored(pairs.mapInArrow(_chain_rows, "doc_id long, source_id long, chain array<array<long>>"))
     sources = docs.withColumnsRenamed({"doc_id": "source_id", "text": "source_text"})
     cut = chained.join(sources, "source_id").select("doc_id", "source_id", "chain", "source_text")

@@ -1,6 +1,6 @@
 import random
 
-from telcoflow.llm.passages import GAP_COST, chains, shared_passages
+from telcoflow.llm.passages import GAP_COST, _common, _first_places, chains, shared_passages
 from tests.llm.corpus import documents, mixed_texts, sentence
 
 
@@ -81,3 +81,27 @@ def test_short_passages_with_words_changed_at_random(spark):
         texts.append(" ".join(words))
     found = {(r.doc_id, r.source_id) for r in shared_passages(documents(spark, texts)).collect()}
     assert found <= {(i + 1, i) for i in range(0, 400, 2)} and len(found) >= 170
+
+
+def test_first_places_of_shared_seeds(spark):
+    """Found by Spark alone, with one sort by a single column, and only the seeds' own columns are shuffled."""
+    rows = [(3, 50, 0), (1, 50, 9), (1, 50, 7), (2, 60, 1), (2, 60, 4), (4, 70, 2)]
+    found = _first_places(spark.createDataFrame(rows, "doc_id long, seed long, place long"))
+    plan = found._jdf.queryExecution().explainString(found._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    steps = [line.strip(" +-:") for line in plan.splitlines()]
+    assert "MapInArrow" not in plan
+    assert [s.count(" ASC ") for s in steps if s.startswith("Sort ")] == [1]
+    assert "struct" not in "".join(steps[next(i for i, s in enumerate(steps) if s.startswith("Exchange")) :])
+    assert {tuple(r) for r in found.collect()} == {(3, 1, 0, 7, 50), (1, 1, 9, 7, 50), (1, 1, 7, 7, 50)}
+
+
+def test_common_words_equal_plain_dynamic_programming():
+    rng = random.Random(12)
+    for _ in range(200):
+        a, b = ([rng.choice("abcde").encode() for _ in range(rng.randint(0, 80))] for _ in range(2))
+        row = [0] * (len(b) + 1)
+        for x in a:
+            corner = 0
+            for j, y in enumerate(b, 1):
+                corner, row[j] = row[j], corner + 1 if x == y else max(row[j], row[j - 1])
+        assert _common(a, b) == row[-1]
