@@ -132,13 +132,15 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _first_places(rows: DataFrame) -> DataFrame:
     """Pair every place of a seed that several documents hold with its first one, and leave out other seeds.
 
-    Rows are dealt out before the window, which would otherwise add its own columns to what is shuffled.
+    Most seeds occur in one document only and are gone before places are compared. Rows are dealt out before the
+    windows, which would otherwise add their own columns to what is shuffled.
     """
     holders = Window.partitionBy("seed")
-    first = F.min(F.struct("doc_id", "place")).over(holders)
-    shared = rows.repartition("seed").withColumns({"first": first, "last_id": F.max("doc_id").over(holders)}).where("first.doc_id <> last_id")
+    ends = {"source_id": F.min("doc_id").over(holders), "last_id": F.max("doc_id").over(holders)}
+    shared = rows.repartition("seed").withColumns(ends).where("source_id <> last_id")
+    first = F.min(F.when(F.col("doc_id") == F.col("source_id"), F.col("place"))).over(holders)
     words = F.col("seed").bitwiseAND((1 << WIDTH_BITS) - 1)
-    return shared.select("doc_id", F.col("first.doc_id").alias("source_id"), "place", F.col("first.place").alias("source_place"), words.alias("words"))
+    return shared.select("doc_id", "source_id", "place", first.alias("source_place"), words.alias("words"))
 
 
 def segments(place: np.ndarray, source: np.ndarray, words: np.ndarray) -> list[Match]:
@@ -279,13 +281,22 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
 
+def _split_texts(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The words of every text; one that comes several times in a row is split once."""
+    last, words = None, []
+    for text in texts:
+        text = text.as_py()
+        if text != last:
+            last, words = text, words_of(text)
+        yield words
+
+
 def _cut_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the source's text by the words round the chain, and count the chain's source places from there."""
     names = ["doc_id", "source_id", "chain", "first", "source_words"]
     for batch in batches:
         chains_, firsts, parts = [], [], []
-        for chain, text in zip(batch.column(2).to_pylist(), batch.column(3)):
-            words = words_of(text.as_py())
+        for chain, words in zip(batch.column(2).to_pylist(), _split_texts(batch.column(3))):
             first = max(chain[0][1] - REACH, 0)
             parts.append(b" ".join(words[first : chain[-1][1] + chain[-1][2] + REACH]))
             firsts.append(first)
@@ -297,8 +308,8 @@ def _align_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "source_id", "start", "end", "source_start", "source_end", "similarity"]
     for batch in batches:
         rows = []
-        for doc_id, source_id, chain, first, part, text in zip(*batch.columns):
-            start, end, low, high, similarity = align(words_of(text.as_py()), part.as_py().split(), chain.as_py())
+        for doc_id, source_id, chain, first, part, words in zip(*batch.columns[:5], _split_texts(batch.column(5))):
+            start, end, low, high, similarity = align(words, part.as_py().split(), chain.as_py())
             if end - start >= MIN_WORDS and similarity >= MIN_SIMILARITY:
                 at = first.as_py()
                 rows.append((doc_id.as_py(), source_id.as_py(), start, end, at + low, at + high, similarity))
